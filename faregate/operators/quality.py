@@ -12,10 +12,12 @@ from faregate.functions.counts import (
     is_invalid_count,
     parse_count,
 )
+from faregate.functions.predicates import any_null
 from faregate.functions.schedule import DEFAULT_HOURS, OpeningHours
 from faregate.functions.text import fold_station, standardize_line, standardize_station
 from faregate.functions.timeparse import parse_day_first_date, parse_slot_time
 from faregate.operators.normalize import apply_aliases, parsed_counts, with_station_names
+
 from faregate.sources.tables import RAW_COLUMNS
 
 
@@ -33,7 +35,7 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 def count_total_mismatch(raw: DataFrame) -> DataFrame:
     """Per export file: rows whose total differs from the sum of its three parts."""
     parsed = raw.select("source_file", *parsed_counts())
-    checked = F.greatest(*[F.col(c).isNull() for c in COUNT_COLUMNS]) == F.lit(False)
+    checked = ~any_null(COUNT_COLUMNS)
     diff = F.col("pax_total") - (F.col("pax_pagos") + F.col("pax_pases_pagos") + F.col("pax_franq"))
     negative = F.least(*[F.col(c) for c in COUNT_COLUMNS]) < 0
     return parsed.groupBy("source_file").agg(

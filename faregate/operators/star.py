@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.counts import COUNT_COLUMNS
+from faregate.functions.predicates import any_null
 from faregate.functions.timeparse import calendar_parts
 
 TIEMPO_SCHEMA = "id_tiempo INT, fecha DATE, dia INT, mes INT, trimestre INT, semestre INT, anio INT"
@@ -204,7 +205,7 @@ def constraint_violations(tiempo: DataFrame, turno: DataFrame, estacion: DataFra
         key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
         emit(dup_key, table, "duplicate_key", id_col, F.concat(key_text, F.lit(" on "), F.col("_copies"), F.lit(" rows")))
         null_cols = [id_col, *keys]
-        has_null = F.greatest(*[F.col(c).isNull() for c in null_cols]) if len(null_cols) > 1 else F.col(id_col).isNull()
+        has_null = any_null(null_cols)
         which = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in null_cols])
         emit(df.filter(has_null), table, "not_null", id_col, F.concat(F.lit("NULL in "), which))
 
@@ -226,7 +227,7 @@ def constraint_violations(tiempo: DataFrame, turno: DataFrame, estacion: DataFra
     fact_cols = COLUMNS["registros"]
     dup_fact_id = duplicates(registros, ["id_registro"])
     emit(dup_fact_id, "registros", "duplicate_id", "id_registro", F.concat(F.lit("id_registro on "), F.col("_copies"), F.lit(" rows")))
-    fact_null = F.greatest(*[F.col(c).isNull() for c in fact_cols])
+    fact_null = any_null(fact_cols)
     fact_which = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in fact_cols])
     emit(registros.filter(fact_null), "registros", "not_null", "id_registro", F.concat(F.lit("NULL in "), fact_which))
     for table, df in dims.items():

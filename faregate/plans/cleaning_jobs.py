@@ -68,7 +68,9 @@ def passenger_balance(spark: SparkSession, folder: str) -> DataFrame:
     total = F.coalesce(parse_count(F.col("pax_TOTAL"), "pax_TOTAL"), F.lit(0))
     key_text = [blank_to_null(F.col(c)) for c in ("FECHA", "DESDE", "HASTA")]
     named = normalize.with_station_names(raw, aliases(spark, folder))
-    null_key = F.greatest(*[k.isNull() for k in key_text], F.col("linea").isNull(), F.col("estacion").isNull())
+    null_key = F.col("linea").isNull() | F.col("estacion").isNull()
+    for k in key_text:
+        null_key = null_key | k.isNull()
     raw_side = named.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias("raw_total"),

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregate.functions.predicates import any_null
 from faregate.operators import star
 from faregate.workspace import join_path, materialize
 
@@ -96,13 +97,13 @@ def _refuse_if(rows: DataFrame, table: str) -> None:
     checks = [F.count_if(F.col(id_col).isNull()).alias("null_id")]
     if table == "registros":
         checks.append(
-            F.count_if(F.greatest(*[F.col(c).isNull() for c in star.COLUMNS["registros"]])).alias("null_value")
+            F.count_if(any_null(star.COLUMNS["registros"])).alias("null_value")
         )
         grain = F.struct("id_tiempo", "id_turno", "id_estacion")
         checks.append((F.count(F.lit(1)) - F.count_distinct(grain)).alias("duplicate_grain"))
     else:
         keys = star.NATURAL_KEYS[table]
-        checks.append(F.count_if(F.greatest(*[F.col(k).isNull() for k in keys])).alias("null_key"))
+        checks.append(F.count_if(any_null(keys)).alias("null_key"))
         checks.append((F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("duplicate_key"))
         if table == "estacion":
             checks.append(F.count_if(~star.fits_limits(F.col("linea_subte"), F.col("nombre_estacion"))).alias("too_long"))
@@ -130,8 +131,9 @@ def load_incremental(wh: Warehouse, clean: DataFrame, staging: str, stop_after:
     ``registros_part``) stops the load after that write, to rehearse restarts.
     Returns the appended facts with ids, natural keys and counts.
     """
-    quarantine = materialize(star.load_quarantine(clean), join_path(staging, "quarantine"))
-    batch = materialize(star.loadable(clean), join_path(staging, "batch"))
+    staged = materialize(clean, join_path(staging, "clean"))
+    quarantine = materialize(star.load_quarantine(staged), join_path(staging, "quarantine"))
+    batch = star.loadable(staged)
 
     steps = [
         ("tiempo", lambda: star.new_dates(batch, wh.table("tiempo"))),
