@@ -127,12 +127,11 @@ def parse_dates_times(raw: DataFrame) -> DataFrame:
 
 def station_name_variants(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per normalised station, each raw spelling feeding it, its share and its rank."""
-    named = with_station_names(raw.select("LINEA", "ESTACION"), aliases).filter(
-        F.col("linea").isNotNull() & F.col("estacion").isNotNull()
-    )
-    spellings = named.groupBy("linea", "estacion", F.col("ESTACION").alias("estacion_raw")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    # Names resolve case-insensitively, so the raw spelling is copied under its
+    # own name before ``estacion`` replaces ``ESTACION``.
+    spelled = raw.select("LINEA", "ESTACION", F.col("ESTACION").alias("estacion_raw"))
+    named = with_station_names(spelled, aliases).filter(F.col("linea").isNotNull() & F.col("estacion").isNotNull())
+    spellings = named.groupBy("linea", "estacion", "estacion_raw").agg(F.count(F.lit(1)).alias("rows"))
     station = Window.partitionBy("linea", "estacion")
     ranked = spellings.withColumns(
         {
