@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregate.operators import analytics, approx, profile, quality
+from faregate.operators import analytics, anomaly, approx, demand_models, profile, quality
 from faregate.plans.stages import aliases, clean_rows, raw_rows
 
 
@@ -122,3 +122,15 @@ def approx_top_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_rows_by_line(spark: SparkSession, folder: str) -> DataFrame:
     return approx.sample_rows_by_line(clean_rows(spark, folder), fraction=0.01, seed=7)
+
+
+def anomalous_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return anomaly.anomalous_slot_counts(clean_rows(spark, folder))
+
+
+def station_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_models.station_demand_clusters(clean_rows(spark, folder))
+
+
+def forecast_station_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_models.forecast_station_demand(clean_rows(spark, folder))

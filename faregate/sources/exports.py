@@ -166,21 +166,29 @@ def data_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     with_fields = joined.withColumns({"text": text, "fields": split_fields(text)})
 
     is_named = F.col("layout") == "NAMED"
-    packed_text = unquote(F.element_at(F.col("fields"), F.col("packed_pos")))
-    inner = F.split(packed_text, ";", -1)
-    keep = F.when(is_named, F.col("text") != F.col("header")).otherwise(packed_text != F.col("inner_header"))
-
-    def value(i: int, name: str) -> Column:
-        by_name = unquote(F.try_element_at(F.col("fields"), F.array_position(F.col("header_fields"), F.lit(name)).cast("int")))
-        by_pos = F.try_element_at(inner, F.lit(i + 1))
-        return _empty_to_null(F.when(is_named, by_name).otherwise(by_pos)).alias(name)
-
-    rows = with_fields.filter(keep).select(
-        *[value(i, name) for i, name in enumerate(RAW_COLUMNS)],
+    with_packed = with_fields.withColumn(
+        "packed_text", F.when(~is_named, unquote(F.element_at(F.col("fields"), F.col("packed_pos"))))
+    )
+    keep = F.when(is_named, F.col("text") != F.col("header")).otherwise(F.col("packed_text") != F.col("inner_header"))
+
+    # The ten values are built once as an array (by header name, or by position
+    # inside the packed field) and then taken apart, so each column does not
+    # repeat the whole lookup expression.
+    names = F.array(*[F.lit(c) for c in RAW_COLUMNS])
+    by_name = F.transform(
+        names,
+        lambda name: unquote(F.try_element_at(F.col("fields"), F.array_position(F.col("header_fields"), name).cast("int"))),
+    )
+    inner = F.split(F.col("packed_text"), ";", -1)
+    by_pos = F.transform(F.sequence(F.lit(1), F.lit(len(RAW_COLUMNS))), lambda i: F.try_element_at(inner, i))
+    values = with_packed.filter(keep).select(
+        F.when(is_named, by_name).otherwise(by_pos).alias("_values"), "file_name", "line_no"
+    )
+    return values.select(
+        *[_empty_to_null(F.col("_values")[i]).alias(name) for i, name in enumerate(RAW_COLUMNS)],
         F.col("file_name").alias("source_file"),
         "line_no",
     )
-    return rows
 
 
 def ingest_manifest(files: DataFrame, rows: DataFrame, skipped: DataFrame) -> DataFrame:
