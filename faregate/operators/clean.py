@@ -44,11 +44,17 @@ def clean_nulls(df: DataFrame) -> DataFrame:
     return filled.dropna(how="any")
 
 
-def clean_station_slots(normalized: DataFrame, hours: OpeningHours = DEFAULT_HOURS) -> DataFrame:
-    """Clean table: inside opening hours, one row per key, NULL counts as 0, no NULL slot end."""
-    in_hours = filter_operating_hours(normalized.select(*NORMALIZED_COLUMNS), hours)
-    firsts = dedup_keep_first(in_hours)
-    return clean_nulls(firsts).select(*TYPED_COLUMNS)
+def clean_station_slots(
+    normalized: DataFrame, hours: OpeningHours = DEFAULT_HOURS, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Clean table: inside opening hours, one row per key, NULL counts as 0, no NULL slot end.
+
+    ``by`` names extra columns that split the key de-duplication (each of
+    their values is cleaned on its own); they are kept in the output.
+    """
+    in_hours = filter_operating_hours(normalized.select(*NORMALIZED_COLUMNS, *by), hours)
+    firsts = dedup_keep_first(in_hours, keys=[*SLOT_KEY, *by])
+    return clean_nulls(firsts).select(*TYPED_COLUMNS, *by)
 
 
 def _null_cells(cols: list[str]) -> Column:

@@ -89,17 +89,19 @@ def _sum_or_zero(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
 
 
-def normalize_turnstile_counts(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def normalize_turnstile_counts(raw: DataFrame, aliases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Station-slot rows keyed by raw date and slot text, line and station.
 
     Turnstiles (and repeated raw rows) are summed; a group with a NULL key is
     dropped; an all-NULL count sums to 0. Dates and times are typed after the
-    roll-up, so two spellings of one date stay two rows here.
+    roll-up, so two spellings of one date stay two rows here. ``by`` names
+    extra raw columns (such as ``received_at``) that split the roll-up, so
+    each of their values is normalised on its own; they are kept in the output.
     """
     keys = [*RAW_KEY_TEXT, "linea", "estacion"]
     prepared = prepare_raw(raw, aliases).dropna(subset=keys)
-    rolled = prepared.groupBy(*keys).agg(*[_sum_or_zero(c) for c in COUNT_COLUMNS])
-    return type_keys(rolled).select(*NORMALIZED_COLUMNS)
+    rolled = prepared.groupBy(*keys, *by).agg(*[_sum_or_zero(c) for c in COUNT_COLUMNS])
+    return type_keys(rolled).select(*NORMALIZED_COLUMNS, *by)
 
 
 def rollup_parsed_keys(raw: DataFrame, aliases: DataFrame) -> DataFrame:

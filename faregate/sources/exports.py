@@ -208,14 +208,13 @@ def ingest_manifest(files: DataFrame, rows: DataFrame, skipped: DataFrame) -> Da
     return out.unionByName(skipped.withColumn("data_rows", F.lit(0).cast("bigint")))
 
 
-def lines_from_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read a folder of export files (not recursive) as ``(file_name, line_no, content)`` rows.
+def split_file_lines(files: DataFrame) -> DataFrame:
+    """``(file_name, line_no, content)`` rows from binary-file rows (``path``, ``content``).
 
-    Each file is read whole by the binary file source and split on line feeds
-    in the JVM; a Latin-1 view maps bytes to characters one to one, so the
-    bytes of each line are recovered exactly.
+    Each file is split on line feeds in the JVM; a Latin-1 view maps bytes to
+    characters one to one, so the bytes of each line are recovered exactly.
+    Works on a batch or a streaming binary-file source alike.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     as_text = F.decode(F.col("content"), "ISO-8859-1")
     exploded = files.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
@@ -227,3 +226,8 @@ def lines_from_files(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     return kept.select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), F.encode(F.col("line"), "ISO-8859-1").alias("content")
     )
+
+
+def lines_from_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Read a folder of export files (not recursive) as ``(file_name, line_no, content)`` rows."""
+    return split_file_lines(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
