@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_COLUMNS = [
     "FECHA",
@@ -35,15 +36,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A large table arrives as many splits and passes through untouched; a table
     stored in a few big row groups would otherwise run its per-row parsing in
-    a few tasks while the other cores idle.
+    a few tasks while the other cores idle. Rows are placed by a hash of all
+    their columns: unlike a round-robin repartition, this needs no sort to be
+    repeatable when a task is retried, and equal rows stay together.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
 
 
