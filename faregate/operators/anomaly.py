@@ -42,7 +42,7 @@ def anomalous_slot_counts(
 ) -> DataFrame:
     """Clean rows whose pax_total lies more than ``mad_factor`` MADs and ``min_distance`` riders from the median.
 
-    Only groups with at least ``min_rows`` rows are judged.
+    Only groups with at least ``min_rows`` rows are checked.
     """
     baselines = slot_count_baselines(clean).filter(F.col("group_rows") >= min_rows)
     typed = clean.withColumn("day_type", day_type(F.col("fecha")))

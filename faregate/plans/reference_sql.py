@@ -362,3 +362,79 @@ spellings AS (SELECT linea, estacion, src_estacion AS estacion_raw, count(*) AS
 SELECT linea, estacion, estacion_raw, CAST(rows AS BIGINT) AS rows, rows / sum(rows) OVER (PARTITION BY linea, estacion) AS share,
        CAST(row_number() OVER (PARTITION BY linea, estacion ORDER BY rows DESC, estacion_raw) AS INT) AS spelling_rank
 FROM spellings"""
+
+_RAW_COLUMNS = ["FECHA", "DESDE", "HASTA", "LINEA", "MOLINETE", "ESTACION", "pax_pagos", "pax_pases_pagos", "pax_franq", "pax_TOTAL"]
+
+VALUE_FREQUENCIES = (
+    "WITH long AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM turnstile_counts" for c in _RAW_COLUMNS)
+    + """),
+counted AS (SELECT column_name, value, count(*) AS rows FROM long GROUP BY column_name, value),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value ASC NULLS FIRST) AS rank,
+         count(value) OVER (PARTITION BY column_name) AS distinct_values
+  FROM counted
+)
+SELECT column_name, CAST(rank AS INT) AS rank, value, CAST(rows AS BIGINT) AS rows, CAST(distinct_values AS BIGINT) AS distinct_values
+FROM ranked WHERE rank <= 20"""
+)
+
+_TYPED_NINE = [
+    ("fecha", "date"), ("desde", "string"), ("hasta", "string"), ("linea", "string"), ("estacion", "string"),
+    ("pax_pagos", "bigint"), ("pax_pases_pagos", "bigint"), ("pax_franq", "bigint"), ("pax_total", "bigint"),
+]
+
+PROFILE_COLUMNS = (
+    f"WITH {NORMALIZED_CTE}, long AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST({c} AS VARCHAR) AS v FROM normalized" for c, t in _TYPED_NINE
+    )
+    + """)
+SELECT column_name, data_type, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count(v) AS BIGINT) AS null_count,
+       CAST(CASE WHEN count(*) = 0 THEN 0 ELSE ((20000 * (count(*) - count(v)) + count(*)) // (2 * count(*))) / 100.0 END AS DOUBLE) AS null_pct,
+       CASE WHEN count(*) = count(v) THEN 'OK' ELSE 'ERROR' END AS status, CAST(count(DISTINCT v) AS BIGINT) AS distinct_count
+FROM long GROUP BY column_name, data_type"""
+)
+
+TURNSTILE_ACTIVITY = f"""WITH {RAW_NAMED_CTE},
+r AS (SELECT src_molinete AS MOLINETE, linea, estacion, {_date('fecha_raw')} AS fecha, n_total FROM raw_named WHERE src_molinete IS NOT NULL),
+agg AS (
+  SELECT MOLINETE, count(*) AS rows, count(DISTINCT fecha) AS active_days, min(fecha) AS first_date, max(fecha) AS last_date,
+         coalesce(sum(n_total), 0) AS pax_total,
+         count(DISTINCT CASE WHEN linea IS NOT NULL AND estacion IS NOT NULL THEN linea || chr(0) || estacion END) AS stations_seen
+  FROM r GROUP BY MOLINETE
+),
+pairs AS (SELECT MOLINETE, linea, estacion, count(*) AS n FROM r WHERE linea IS NOT NULL AND estacion IS NOT NULL GROUP BY ALL),
+top AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY MOLINETE ORDER BY n DESC, linea, estacion) = 1)
+SELECT a.MOLINETE, t.linea, t.estacion, CAST(a.stations_seen AS INT) AS stations_seen, CAST(a.rows AS BIGINT) AS rows,
+       CAST(a.active_days AS BIGINT) AS active_days, a.first_date, a.last_date, CAST(a.pax_total AS BIGINT) AS pax_total
+FROM agg a LEFT JOIN top t ON t.MOLINETE = a.MOLINETE"""
+
+IDLE_TURNSTILES = f"""WITH {RAW_NAMED_CTE},
+r AS (SELECT src_molinete AS MOLINETE, linea, estacion, {_date('fecha_raw')} AS fecha, {_time('desde_raw')} AS desde,
+             coalesce(n_total, 0) AS t FROM raw_named),
+kept AS (SELECT * FROM r WHERE {_IN_HOURS} AND MOLINETE IS NOT NULL AND linea IS NOT NULL AND estacion IS NOT NULL),
+per_turnstile AS (SELECT MOLINETE, fecha, linea, estacion, count(*) AS slots_reported, sum(t) AS total FROM kept GROUP BY ALL),
+per_station AS (SELECT linea, estacion, fecha, sum(t) AS station_total FROM kept GROUP BY ALL)
+SELECT p.MOLINETE, p.fecha, p.linea, p.estacion, CAST(p.slots_reported AS BIGINT) AS slots_reported,
+       CAST(s.station_total AS BIGINT) AS station_total
+FROM per_turnstile p JOIN per_station s ON s.linea = p.linea AND s.estacion = p.estacion AND s.fecha = p.fecha
+WHERE p.total = 0 AND s.station_total > 0"""
+
+ANOMALOUS_SLOT_COUNTS = f"""WITH {CLEAN_CTE},
+typed AS (
+  SELECT *, CASE WHEN isodow(fecha) <= 5 THEN 'weekday' WHEN isodow(fecha) = 6 THEN 'saturday' ELSE 'sunday' END AS day_type
+  FROM clean
+),
+g AS (SELECT linea, estacion, day_type, desde, count(*) AS n, list_sort(list(pax_total)) AS vals FROM typed GROUP BY ALL),
+m AS (SELECT *, vals[CAST(ceil(n / 2.0) AS BIGINT)] AS med FROM g),
+d AS (SELECT *, list_sort(list_transform(vals, lambda x: abs(x - med)))[CAST(ceil(n / 2.0) AS BIGINT)] AS mad FROM m)
+SELECT t.fecha, t.desde, t.hasta, t.linea, t.estacion, t.day_type, t.pax_total, CAST(d.med AS BIGINT) AS med,
+       CAST(d.mad AS BIGINT) AS mad, CAST(d.n AS BIGINT) AS group_rows
+FROM typed t JOIN d ON d.linea = t.linea AND d.estacion = t.estacion AND d.day_type = t.day_type AND d.desde = t.desde
+WHERE d.n >= 8 AND abs(t.pax_total - d.med) > 5 * d.mad AND abs(t.pax_total - d.med) > 20"""
+
+CLEAN_MONTH_TOTALS = f"""WITH {CLEAN_CTE}
+SELECT CAST(year(fecha) AS INT) AS anio, CAST(month(fecha) AS INT) AS mes, CAST(count(*) AS BIGINT) AS rows,
+       CAST(sum(pax_total) AS BIGINT) AS pax_total
+FROM clean GROUP BY ALL"""

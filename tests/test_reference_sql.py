@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from faregate.plans import cleaning_jobs, reference_sql, report_jobs, warehouse_jobs
+from faregate.plans import cleaning_jobs, pipeline_jobs, reference_sql, report_jobs, warehouse_jobs
 
 TABLES = ["turnstile_counts", "station_aliases", "wh_tiempo", "wh_turno", "wh_estacion", "wh_registros", "export_lines"]
 
@@ -53,6 +53,13 @@ CASES = [
     (warehouse_jobs.fact_reconciliation, reference_sql.FACT_RECONCILIATION),
     (warehouse_jobs.pending_corrections, reference_sql.PENDING_CORRECTIONS),
     (warehouse_jobs.warehouse_star_view, reference_sql.STAR_VIEW),
+    (report_jobs.value_frequencies, reference_sql.VALUE_FREQUENCIES),
+    (cleaning_jobs.profile_columns, reference_sql.PROFILE_COLUMNS),
+    (report_jobs.turnstile_activity, reference_sql.TURNSTILE_ACTIVITY),
+    (report_jobs.idle_turnstiles, reference_sql.IDLE_TURNSTILES),
+    (report_jobs.anomalous_slot_counts, reference_sql.ANOMALOUS_SLOT_COUNTS),
+    (pipeline_jobs.write_clean_partitioned, reference_sql.CLEAN_MONTH_TOTALS),
+    (pipeline_jobs.stage_csv_roundtrip, reference_sql.CLEAN_ROWS),
 ]
 
 
