@@ -438,3 +438,35 @@ CLEAN_MONTH_TOTALS = f"""WITH {CLEAN_CTE}
 SELECT CAST(year(fecha) AS INT) AS anio, CAST(month(fecha) AS INT) AS mes, CAST(count(*) AS BIGINT) AS rows,
        CAST(sum(pax_total) AS BIGINT) AS pax_total
 FROM clean GROUP BY ALL"""
+
+PASSENGER_BALANCE = f"""WITH audit AS ({CLEANING_AUDIT}),
+raw_side AS (
+  WITH {RAW_NAMED_CTE}
+  SELECT count(*) AS raw_rows, coalesce(sum(coalesce(n_total, 0)), 0) AS raw_total,
+         count(*) FILTER (WHERE nk) AS null_rows, coalesce(sum(coalesce(n_total, 0)) FILTER (WHERE nk), 0) AS null_total
+  FROM (SELECT *, (fecha_raw IS NULL OR desde_raw IS NULL OR hasta_raw IS NULL OR linea IS NULL OR estacion IS NULL) AS nk
+        FROM raw_named)
+),
+stages AS (
+  SELECT 'raw' AS stage, raw_rows AS rows, raw_total AS pax_total FROM raw_side
+  UNION ALL SELECT 'null_key', null_rows, null_total FROM raw_side
+  UNION ALL SELECT reason, rows, pax_total FROM audit
+)
+SELECT stage, CAST(rows AS BIGINT) AS rows, CAST(pax_total AS BIGINT) AS pax_total,
+       (sum(CASE WHEN stage = 'raw' THEN pax_total END) OVER ()) = (sum(CASE WHEN stage <> 'raw' THEN pax_total END) OVER ()) AS balanced
+FROM stages"""
+
+NORMALIZED_STATION_NAMES = f"""WITH spellings AS (SELECT ESTACION AS estacion_raw, count(*) AS rows FROM turnstile_counts GROUP BY 1),
+std AS (SELECT estacion_raw, rows, {_STATION_STD.replace('ESTACION', 'estacion_raw')} AS standardized FROM spellings)
+SELECT s.estacion_raw, s.standardized, coalesce(a.canonical, s.standardized) AS estacion,
+       CASE WHEN s.standardized IS NULL THEN NULL ELSE a.canonical IS NOT NULL END AS aliased, CAST(s.rows AS BIGINT) AS rows
+FROM std s LEFT JOIN station_aliases a ON a.alias = s.standardized"""
+
+STATION_NAME_COLLISIONS = f"""WITH {CLEAN_CTE},
+stations AS (SELECT linea, estacion, CAST(sum(pax_total) AS BIGINT) AS pax_total FROM clean GROUP BY linea, estacion),
+folded AS (
+  SELECT *, regexp_replace(regexp_replace(lower(strip_accents(estacion)), '\\s+', ' ', 'g'), '\\.\\pL$', '') AS folded
+  FROM stations
+)
+SELECT linea, folded, estacion, CAST(count(*) OVER (PARTITION BY linea, folded) AS INT) AS members, pax_total
+FROM folded QUALIFY members > 1"""

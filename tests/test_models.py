@@ -84,3 +84,25 @@ def test_forecast_covers_the_horizon(spark, small):
     dates = {r.fecha for r in forecast.select("fecha").distinct().collect()}
     assert dates and all(0 < (d - last).days <= 14 for d in dates)
     assert forecast.filter(F.col("forecast_total") < 0).count() == 0 or clean.filter(F.col("pax_total") < 0).count() > 0
+
+
+def test_approximate_turnstile_counts_stay_within_bounds(spark, data_dir):
+    from faregate.operators import quality
+    from faregate.plans.stages import aliases, raw_rows
+
+    folder = f"{data_dir}/sf0.01"
+    raw, names = raw_rows(spark, folder), aliases(spark, folder)
+    est = quality.approx_distinct_turnstiles(raw, names)
+    named = quality.with_station_names(raw, names).filter(
+        F.col("linea").isNotNull() & F.col("estacion").isNotNull() & F.col("MOLINETE").isNotNull()
+    )
+    exact = named.groupBy("linea", "estacion").agg(
+        F.count_distinct("MOLINETE").alias("exact"), F.count(F.lit(1)).alias("exact_rows")
+    )
+    rows = est.join(exact, ["linea", "estacion"], "full").collect()
+    assert rows and all(r.rows == r.exact_rows for r in rows)
+    for r in rows:
+        if r.exact < 20:
+            assert abs(r.turnstiles_est - r.exact) <= 1
+        else:
+            assert abs(r.turnstiles_est - r.exact) <= 0.05 * r.exact

@@ -60,6 +60,9 @@ CASES = [
     (report_jobs.anomalous_slot_counts, reference_sql.ANOMALOUS_SLOT_COUNTS),
     (pipeline_jobs.write_clean_partitioned, reference_sql.CLEAN_MONTH_TOTALS),
     (pipeline_jobs.stage_csv_roundtrip, reference_sql.CLEAN_ROWS),
+    (cleaning_jobs.passenger_balance, reference_sql.PASSENGER_BALANCE),
+    (cleaning_jobs.normalize_station_names, reference_sql.NORMALIZED_STATION_NAMES),
+    (report_jobs.station_name_collisions, reference_sql.STATION_NAME_COLLISIONS),
 ]
 
 
