@@ -470,3 +470,67 @@ folded AS (
 )
 SELECT linea, folded, estacion, CAST(count(*) OVER (PARTITION BY linea, folded) AS INT) AS members, pax_total
 FROM folded QUALIFY members > 1"""
+
+# Facts of the warehouse after loading the clean rows: stored facts joined to
+# their dimensions, plus the loadable clean rows whose id triple is not stored.
+LOADED_STAR_CTE = f"""{CLEAN_CTE},
+batch AS (SELECT * FROM clean WHERE length(linea) <= 10 AND length(estacion) <= 100),
+stored_w AS (
+  SELECT t.anio, t.semestre, t.trimestre, t.mes, t.dia, s.desde, s.hasta, e.linea_subte, e.nombre_estacion,
+         r.pax_pagos, r.pax_pases_pagos, r.pax_franq, r.pax_total
+  FROM wh_registros r JOIN wh_tiempo t ON t.id_tiempo = r.id_tiempo JOIN wh_turno s ON s.id_turno = r.id_turno
+  JOIN wh_estacion e ON e.id_estacion = r.id_estacion
+),
+resolved AS (
+  SELECT b.*, t.id_tiempo, s.id_turno, e.id_estacion
+  FROM batch b LEFT JOIN wh_tiempo t ON t.fecha = b.fecha LEFT JOIN wh_turno s ON s.desde = b.desde AND s.hasta = b.hasta
+  LEFT JOIN wh_estacion e ON e.linea_subte = b.linea AND e.nombre_estacion = b.estacion
+),
+new_w AS (
+  SELECT CAST(year(fecha) AS INT) AS anio, CASE WHEN month(fecha) <= 6 THEN 1 ELSE 2 END AS semestre,
+         CAST(quarter(fecha) AS INT) AS trimestre, CAST(month(fecha) AS INT) AS mes, CAST(day(fecha) AS INT) AS dia,
+         desde, hasta, linea AS linea_subte, estacion AS nombre_estacion, pax_pagos, pax_pases_pagos, pax_franq, pax_total
+  FROM resolved x
+  WHERE NOT EXISTS (SELECT 1 FROM wh_registros r
+                    WHERE r.id_tiempo = x.id_tiempo AND r.id_turno = x.id_turno AND r.id_estacion = x.id_estacion)
+),
+w AS (SELECT * FROM stored_w UNION ALL SELECT * FROM new_w)"""
+
+_W_SUMS = (
+    "CAST(coalesce(sum(pax_pagos), 0) AS BIGINT) AS pax_pagos, CAST(coalesce(sum(pax_pases_pagos), 0) AS BIGINT) AS pax_pases_pagos, "
+    "CAST(coalesce(sum(pax_franq), 0) AS BIGINT) AS pax_franq, CAST(coalesce(sum(pax_total), 0) AS BIGINT) AS pax_total"
+)
+
+WAREHOUSE_TOP_STATIONS = f"""WITH {LOADED_STAR_CTE},
+totals AS (SELECT linea_subte, nombre_estacion, {_W_SUMS} FROM w GROUP BY linea_subte, nombre_estacion)
+SELECT CAST(row_number() OVER (ORDER BY pax_total DESC, linea_subte, nombre_estacion) AS INT) AS rank,
+       linea_subte, nombre_estacion, pax_pagos, pax_pases_pagos, pax_franq, pax_total
+FROM totals QUALIFY rank <= 10"""
+
+WAREHOUSE_DEMAND_BY_SLOT = f"""WITH {LOADED_STAR_CTE},
+slots AS (SELECT desde, hasta, CAST(count(*) AS BIGINT) AS facts, {_W_SUMS} FROM w GROUP BY desde, hasta)
+SELECT *, CASE WHEN sum(pax_total) OVER () <> 0 THEN pax_total / sum(pax_total) OVER () END AS share FROM slots"""
+
+WAREHOUSE_LINE_COMPARISON = f"""WITH {LOADED_STAR_CTE},
+lines AS (SELECT linea_subte, CAST(count(DISTINCT nombre_estacion) AS BIGINT) AS stations, {_W_SUMS} FROM w GROUP BY linea_subte)
+SELECT *, CASE WHEN sum(pax_total) OVER () <> 0 THEN pax_total / sum(pax_total) OVER () END AS share,
+       CAST(rank() OVER (ORDER BY pax_total DESC) AS INT) AS rank
+FROM lines"""
+
+WAREHOUSE_RIDERSHIP_OVER_TIME = f"""WITH {LOADED_STAR_CTE}
+SELECT CASE grouping(anio, semestre, trimestre, mes, dia) WHEN 31 THEN 'all' WHEN 15 THEN 'year' WHEN 7 THEN 'half'
+            WHEN 3 THEN 'quarter' WHEN 1 THEN 'month' ELSE 'day' END AS level,
+       CAST(anio AS INT) AS anio, CAST(semestre AS INT) AS semestre, CAST(trimestre AS INT) AS trimestre,
+       CAST(mes AS INT) AS mes, CAST(dia AS INT) AS dia, CAST(count(*) AS BIGINT) AS facts, {_W_SUMS}
+FROM w GROUP BY ROLLUP (anio, semestre, trimestre, mes, dia)"""
+
+WAREHOUSE_STATION_MAP_POINTS = f"""WITH {LOADED_STAR_CTE},
+stations AS (
+  SELECT linea_subte, nombre_estacion, latitud, longitud FROM wh_estacion
+  UNION ALL
+  SELECT DISTINCT linea, estacion, CAST(NULL AS DECIMAL(9, 6)), CAST(NULL AS DECIMAL(9, 6)) FROM resolved WHERE id_estacion IS NULL
+),
+per_station AS (SELECT linea_subte, nombre_estacion, count(*) AS facts, sum(pax_total) AS pax_total FROM w GROUP BY ALL)
+SELECT s.linea_subte, s.nombre_estacion, s.latitud, s.longitud, CAST(coalesce(p.facts, 0) AS BIGINT) AS facts,
+       CAST(coalesce(p.pax_total, 0) AS BIGINT) AS pax_total
+FROM stations s LEFT JOIN per_station p ON p.linea_subte = s.linea_subte AND p.nombre_estacion = s.nombre_estacion"""

@@ -63,6 +63,11 @@ CASES = [
     (cleaning_jobs.passenger_balance, reference_sql.PASSENGER_BALANCE),
     (cleaning_jobs.normalize_station_names, reference_sql.NORMALIZED_STATION_NAMES),
     (report_jobs.station_name_collisions, reference_sql.STATION_NAME_COLLISIONS),
+    (warehouse_jobs.top_stations, reference_sql.WAREHOUSE_TOP_STATIONS),
+    (warehouse_jobs.demand_by_slot, reference_sql.WAREHOUSE_DEMAND_BY_SLOT),
+    (warehouse_jobs.line_comparison, reference_sql.WAREHOUSE_LINE_COMPARISON),
+    (warehouse_jobs.ridership_over_time, reference_sql.WAREHOUSE_RIDERSHIP_OVER_TIME),
+    (warehouse_jobs.station_map_points, reference_sql.WAREHOUSE_STATION_MAP_POINTS),
 ]
 
 
