@@ -40,13 +40,16 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives as many splits and passes through untouched; a table
     stored in a few big row groups would otherwise run its per-row parsing in
-    a few tasks while the other cores idle. Rows are placed by a hash of all
-    their columns: unlike a round-robin repartition, this needs no sort to be
-    repeatable when a task is retried, and equal rows stay together.
+    a few tasks while the other cores idle. Rows are placed by a hash of their
+    position in the scan (split and row number): unlike a round-robin
+    repartition this needs no sort to be repeatable when a task is retried,
+    since a split is always read in the same order, and unlike hashing the
+    row's values it needs no column, so the scan still reads only the columns
+    the query uses.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
