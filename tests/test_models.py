@@ -106,3 +106,46 @@ def test_approximate_turnstile_counts_stay_within_bounds(spark, data_dir):
             assert abs(r.turnstiles_est - r.exact) <= 1
         else:
             assert abs(r.turnstiles_est - r.exact) <= 0.05 * r.exact
+
+
+def test_percentiles_heavy_hitters_and_sample_stay_within_bounds(spark, data_dir):
+    from collections import Counter
+
+    from faregate.operators import approx
+
+    clean = clean_rows(spark, f"{data_dir}/sf0.01").cache()
+    values = defaultdict(list)
+    for r in clean.select("linea", "estacion", "pax_total").collect():
+        values[(r.linea, r.estacion)].append(r.pax_total)
+
+    for r in approx.slot_demand_percentiles(clean).collect():
+        ordered = sorted(values[(r.linea, r.estacion)])
+        n = len(ordered)
+        assert r.n == n
+        for q, got in ((0.5, r.p50), (0.95, r.p95)):
+            if n < 100:
+                assert got == ordered[math.ceil(q * n) - 1]
+            else:
+                ok = [i + 1 for i, v in enumerate(ordered) if v == got]
+                assert any(abs(pos / n - q) <= 0.01 for pos in ok)
+
+    totals = {k: sum(v) for k, v in values.items()}
+    grand = sum(totals.values())
+    reported = {(r.linea, r.estacion): r.est_total for r in approx.heavy_hitter_stations(clean).collect()}
+    for k, s in totals.items():
+        if s >= 0.025 * grand:
+            assert k in reported
+        if s < 0.015 * grand:
+            assert k not in reported
+    assert all(abs(est - totals[k]) <= 0.005 * grand for k, est in reported.items())
+
+    fraction = 0.05
+    sample = approx.sample_rows_by_line(clean, fraction=fraction, seed=3).cache()
+    again = approx.sample_rows_by_line(clean.repartition(3), fraction=fraction, seed=3)
+    assert sample.exceptAll(again).count() == 0 and again.exceptAll(sample).count() == 0
+    assert sample.exceptAll(clean).count() == 0
+    assert sample.count() == sample.distinct().count()
+    per_line = Counter(r.linea for r in clean.select("linea").collect())
+    got_line = Counter(r.linea for r in sample.select("linea").collect())
+    for line, n in per_line.items():
+        assert abs(got_line[line] - n * fraction) <= 4 * math.sqrt(n * fraction * (1 - fraction)) + 1
