@@ -1,10 +1,11 @@
 """Raw turnstile rows to station-slot rows.
 
-The steps are: standardise line and station text, apply the hand-kept station
-aliases, parse locale counts, sum turnstiles per raw (date, slot, line, station),
-then type the date and slot times. All of it is one lazy plan with a single
-shuffle, the roll-up, which Spark runs as a partial (map-side) aggregation
-followed by a final one, so a hot station never lands whole in one task.
+The steps are: parse locale counts, sum turnstiles per raw (date, slot, line
+text, station text), standardise line and station names once per such group
+and apply the hand-kept station aliases, sum again per normalised name, then
+type the date and slot times. Both roll-ups run as a partial (map-side)
+aggregation followed by a final one, so a hot station never lands whole in
+one task; the second shuffle carries the already reduced groups.
 """
 
 from __future__ import annotations
@@ -97,10 +98,31 @@ def normalize_turnstile_counts(raw: DataFrame, aliases: DataFrame, by: tuple[str
     roll-up, so two spellings of one date stay two rows here. ``by`` names
     extra raw columns (such as ``received_at``) that split the roll-up, so
     each of their values is normalised on its own; they are kept in the output.
+
+    Counts are parsed per raw row (a malformed one must stop the job), but the
+    names are standardised after a first roll-up by the raw line and station
+    text: all turnstiles of a station slot share one spelling, so the costly
+    text work runs once per group instead of once per raw row. A second roll-up
+    then merges spellings that normalise to the same line and station; sums
+    are associative, so the result equals a single roll-up on normalised names.
     """
     keys = [*RAW_KEY_TEXT, "linea", "estacion"]
-    prepared = prepare_raw(raw, aliases).dropna(subset=keys)
-    rolled = prepared.groupBy(*keys, *by).agg(*[_sum_or_zero(c) for c in COUNT_COLUMNS])
+    keyed = raw.select(
+        *by,
+        blank_to_null(F.col("FECHA")).alias("fecha_raw"),
+        blank_to_null(F.col("DESDE")).alias("desde_raw"),
+        blank_to_null(F.col("HASTA")).alias("hasta_raw"),
+        F.col("LINEA").alias("_linea_text"),
+        F.col("ESTACION").alias("_estacion_text"),
+        *parsed_counts(),
+    )
+    text_keys = [*RAW_KEY_TEXT, "_linea_text", "_estacion_text"]
+    spelled = keyed.dropna(subset=text_keys).groupBy(*text_keys, *by).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    named = spelled.withColumns(
+        {"linea": standardize_line(F.col("_linea_text")), "estacion": standardize_station(F.col("_estacion_text"))}
+    )
+    aliased = apply_aliases(named, aliases).dropna(subset=["linea", "estacion"])
+    rolled = aliased.groupBy(*keys, *by).agg(*[_sum_or_zero(c) for c in COUNT_COLUMNS])
     return type_keys(rolled).select(*NORMALIZED_COLUMNS, *by)
 
 
