@@ -534,3 +534,12 @@ per_station AS (SELECT linea_subte, nombre_estacion, count(*) AS facts, sum(pax_
 SELECT s.linea_subte, s.nombre_estacion, s.latitud, s.longitud, CAST(coalesce(p.facts, 0) AS BIGINT) AS facts,
        CAST(coalesce(p.pax_total, 0) AS BIGINT) AS pax_total
 FROM stations s LEFT JOIN per_station p ON p.linea_subte = s.linea_subte AND p.nombre_estacion = s.nombre_estacion"""
+
+COORDINATE_ISSUES = f"""WITH {CLEAN_CTE},
+known AS (SELECT linea_subte AS linea, nombre_estacion AS estacion FROM wh_estacion
+          UNION SELECT linea, estacion FROM clean),
+positions AS (SELECT linea, estacion, count(*) AS positions
+              FROM (SELECT DISTINCT linea, estacion, latitud, longitud FROM station_coordinates) GROUP BY 1, 2)
+SELECT p.linea, p.estacion, CAST(p.positions AS INT) AS positions, k.linea IS NOT NULL AS matched
+FROM positions p LEFT JOIN known k ON p.linea = k.linea AND p.estacion = k.estacion
+WHERE k.linea IS NULL OR p.positions > 1"""

@@ -166,6 +166,26 @@ def station_coordinates_update(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(star.update_coordinates(estacion, coordinates), join_path(run, "estacion"))
 
 
+def coordinate_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand-kept coordinate keys to fix: those naming no known station, or giving one several positions.
+
+    Known stations are the stored station dimension plus every (line, station)
+    of the clean rows, i.e. the stations the dimension holds after a load. The
+    coordinate table is checked against them without writing a warehouse. The
+    batch side is reduced to its distinct station pairs by a partial
+    aggregation before any shuffle, so the join sees one row per station.
+    """
+    stored = read_table(spark, folder, "wh_estacion").select("linea_subte", "nombre_estacion")
+    batch = clean_rows(spark, folder).select(
+        F.col("linea").alias("linea_subte"), F.col("estacion").alias("nombre_estacion")
+    )
+    known = stored.unionByName(batch)
+    coordinates = read_table(spark, folder, "station_coordinates")
+    matches = star.coordinate_matches(known, coordinates)
+    issues = matches.filter(~F.col("matched") | (F.col("positions") > 1))
+    return issues.select("linea", "estacion", F.col("positions").cast("int").alias("positions"), "matched")
+
+
 def restart_interrupted_load(spark: SparkSession, folder: str, stop_after: str = "registros_part") -> DataFrame:
     """A load stopped after a write, then run again from the start; every fact appended across both runs."""
     run = new_run_folder(spark, "restart")

@@ -12,7 +12,7 @@ import pytest
 
 from faregate.plans import cleaning_jobs, pipeline_jobs, reference_sql, report_jobs, warehouse_jobs
 
-TABLES = ["turnstile_counts", "station_aliases", "wh_tiempo", "wh_turno", "wh_estacion", "wh_registros", "export_lines"]
+TABLES = ["turnstile_counts", "station_aliases", "wh_tiempo", "wh_turno", "wh_estacion", "wh_registros", "export_lines", "station_coordinates"]
 
 CASES = [
     (cleaning_jobs.normalize_turnstile_counts, reference_sql.NORMALIZED_ROWS),
@@ -68,6 +68,7 @@ CASES = [
     (warehouse_jobs.line_comparison, reference_sql.WAREHOUSE_LINE_COMPARISON),
     (warehouse_jobs.ridership_over_time, reference_sql.WAREHOUSE_RIDERSHIP_OVER_TIME),
     (warehouse_jobs.station_map_points, reference_sql.WAREHOUSE_STATION_MAP_POINTS),
+    (warehouse_jobs.coordinate_issues, reference_sql.COORDINATE_ISSUES),
 ]
 
 
