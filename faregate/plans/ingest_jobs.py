@@ -85,6 +85,12 @@ def ingest_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rejected_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of each rejected export file with the file's reason, for repair at the source."""
+    result = _ingest(spark, folder, "ingest_rejected_lines")
+    return exports.rejected_lines(export_lines(spark, folder), result.files)
+
+
 def ingest_file_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One row: files found, files that gave rows, files rejected and rows written."""
     result = _ingest(spark, folder, "ingest_counts")

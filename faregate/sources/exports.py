@@ -155,6 +155,18 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return out.select("file_name", "line_no", _decode(F.col("bytes"), F.col("encoding")).alias("text"), "encoding")
 
 
+def rejected_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every line of each rejected file as text in the file's encoding, with the file's reason.
+
+    ``files`` is the per-file manifest; it holds one row per file, so it stays
+    small however many lines the files have, and Spark may broadcast it once
+    its size is known. The lines are read once and are not grouped.
+    """
+    rejected = files.filter(F.col("status") == "rejected").select("file_name", "reason", "encoding")
+    out = prepared_lines(lines).join(rejected, "file_name")
+    return out.select("file_name", "reason", "line_no", _decode(F.col("bytes"), F.col("encoding")).alias("text"))
+
+
 def data_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The ten standard columns of every data line of the accepted files in ``files``."""
     accepted = files.filter(F.col("status") == "accepted").select(

@@ -113,3 +113,14 @@ def test_folder_of_files_reads_like_lines(spark, tmp_path):
     want = sorted((n, i + 1, c) for n, body in FILES.items() for i, c in enumerate(body))
     assert got == want
     assert os.path.exists(folder / "notes.txt")
+
+
+def test_rejected_lines_are_whole_files_with_reason(lines, result):
+    got = sorted(tuple(r) for r in exports.rejected_lines(lines, result.files).collect())
+    reasons = {"narrow.csv": "too few fields", "lower.csv": "no layout", "ragged.csv": "line wider than header"}
+    want = sorted(
+        (name, reason, i + 1, body.decode("utf-8"))
+        for name, reason in reasons.items()
+        for i, body in enumerate(FILES[name])
+    )
+    assert got == want
