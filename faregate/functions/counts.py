@@ -13,31 +13,31 @@ COUNT_COLUMNS = ["pax_pagos", "pax_pases_pagos", "pax_franq", "pax_total"]
 
 
 def is_missing_marker(text: Column) -> Column:
-    """True for NULL, blank text and the missing-value markers."""
-    trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return text.isNull() | trimmed.isin(*MISSING_MARKERS)
+    """True for NULL, white-space-only text and exactly the missing-value markers."""
+    return text.isNull() | text.isin(*MISSING_MARKERS) | F.regexp_like(text, F.lit(r"(?U)^\s*\z"))
 
 
-def _as_decimal(text: Column) -> Column:
-    # A dot is always a thousands mark and a comma the decimal mark.
-    plain = F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    return plain.try_cast("decimal(38,10)")
+def _grouped_value(text: Column) -> Column:
+    """Integer behind text with thousands dots or a decimal comma; NULL unless it is whole and fits."""
+    plain = F.replace(text, F.lit("."), F.lit(""))
+    whole = F.regexp_like(plain, F.lit(r"^[+-]?[0-9]+(,0*)?\z"))
+    return F.when(whole, F.substring_index(plain, ",", 1).try_cast("bigint"))
 
 
 def count_value_or_null(text: Column) -> Column:
-    """The integer a count text stands for; NULL for markers and for text that is no whole number."""
-    dec = _as_decimal(text)
-    whole = dec.isNotNull() & (dec == F.floor(dec))
-    return F.when(is_missing_marker(text), F.lit(None).cast("bigint")).when(whole, dec.cast("bigint"))
+    """The integer a count text stands for; NULL for markers and for text that is no whole number.
+
+    Most texts are plain digits, which one cast settles; only the others meet a pattern.
+    """
+    return F.coalesce(text.try_cast("bigint"), _grouped_value(text))
 
 
 def is_invalid_count(text: Column) -> Column:
     """True when a count text is neither missing nor a whole number."""
-    return ~is_missing_marker(text) & count_value_or_null(text).isNull()
+    return count_value_or_null(text).isNull() & ~is_missing_marker(text)
 
 
 def parse_count(text: Column, column_name: str) -> Column:
     """Strict count parse: markers give NULL, a malformed value fails the job naming column and value."""
-    value = count_value_or_null(text)
     failure = F.raise_error(F.concat(F.lit(f"malformed count in column {column_name}: '"), text, F.lit("'")))
-    return F.when(is_missing_marker(text), F.lit(None).cast("bigint")).when(value.isNull(), failure.cast("bigint")).otherwise(value)
+    return F.coalesce(count_value_or_null(text), F.when(~is_missing_marker(text), failure.cast("bigint")))

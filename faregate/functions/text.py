@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space (space, tab, no-break space, ...).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
-# A maximal run of letters, or a maximal run of anything else.
-_LETTER_RUNS = r"\p{L}+|\P{L}+"
+# A maximal run of letters with their accent marks, or a maximal run of anything else.
+_LETTER_RUNS = r"\p{L}[\p{L}\p{M}]*|\P{L}+"
 
 
 # Empty or white-space-only text.
@@ -41,11 +41,13 @@ def title_case_runs(c: Column) -> Column:
 
     Unlike ``initcap`` this also capitalises a letter after a dot or a digit, so
     ``independencia.h`` becomes ``Independencia.H`` and ``4 de enero`` ``4 De Enero``.
+    A letter whose upper case is several letters, such as ``ß``, stays as it is, so
+    that a second pass changes nothing.
     """
     runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 0)
-    cased = F.transform(
-        runs, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))
-    )
+    first = lambda w: F.substring(w, 1, 1)
+    upper = lambda w: F.when(F.length(F.upper(first(w))) == 1, F.upper(first(w))).otherwise(first(w))
+    cased = F.transform(runs, lambda w: F.concat(upper(w), F.lower(F.substring(w, 2, 1 << 30))))
     return F.array_join(cased, "")
 
 
@@ -55,13 +57,12 @@ def standardize_station(c: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters and the base letters their canonical decomposition starts with.
+    """Precomposed letters of every script and the base letters their canonical decomposition starts with.
 
-    Built by rule from Unicode data (Latin-1 Supplement to Latin Extended-B,
-    and Latin Extended Additional), so ``translate`` folds accents in the JVM.
+    Built by rule from Unicode data, so ``translate`` folds accents in the JVM.
     """
     accented, base = [], []
-    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
+    for code in [*range(0x00C0, 0xD800), *range(0xE000, 0x10000)]:
         ch = chr(code)
         stripped = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
         if stripped != ch and len(stripped) == 1:

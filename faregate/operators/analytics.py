@@ -295,7 +295,9 @@ def warehouse_line_comparison(star_rows: DataFrame) -> DataFrame:
 def warehouse_ridership_over_time(star_rows: DataFrame) -> DataFrame:
     """Nested totals by year, half-year, quarter, month and day via ROLLUP."""
     parts = ["anio", "semestre", "trimestre", "mes", "dia"]
-    rolled = star_rows.rollup(*parts).agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("facts"), *_w_sums())
+    # Summed per day first, so that the roll-up copies days and not facts.
+    daily = star_rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("_facts"), *_w_sums())
+    rolled = daily.rollup(*parts).agg(F.grouping_id().alias("_gid"), F.coalesce(F.sum("_facts"), F.lit(0)).alias("facts"), *_w_sums())
     level = (
         F.when(F.col("_gid") == 31, "all")
         .when(F.col("_gid") == 15, "year")

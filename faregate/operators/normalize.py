@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.functions.counts import COUNT_COLUMNS, RAW_COUNT_COLUMNS, parse_count
+from faregate.functions.predicates import any_null
 from faregate.functions.text import blank_to_null, standardize_line, standardize_station
 from faregate.functions.timeparse import parse_day_first_date, parse_slot_time
 
@@ -117,13 +118,15 @@ def normalize_turnstile_counts(raw: DataFrame, aliases: DataFrame, by: tuple[str
         *parsed_counts(),
     )
     text_keys = [*RAW_KEY_TEXT, "_linea_text", "_estacion_text"]
-    spelled = keyed.dropna(subset=text_keys).groupBy(*text_keys, *by).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    spelled = keyed.groupBy(*text_keys, *by).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
     named = spelled.withColumns(
         {"linea": standardize_line(F.col("_linea_text")), "estacion": standardize_station(F.col("_estacion_text"))}
     )
-    aliased = apply_aliases(named, aliases).dropna(subset=["linea", "estacion"])
-    rolled = aliased.groupBy(*keys, *by).agg(*[_sum_or_zero(c) for c in COUNT_COLUMNS])
-    return type_keys(rolled).select(*NORMALIZED_COLUMNS, *by)
+    # Whether a key is missing is asked of the finished groups: a filter on the keys
+    # themselves would move down to the raw rows, whose counts would go unchecked.
+    keyless = F.bool_or(any_null(keys)).alias("_keyless")
+    rolled = apply_aliases(named, aliases).groupBy(*keys, *by).agg(*[_sum_or_zero(c) for c in COUNT_COLUMNS], keyless)
+    return type_keys(rolled.filter(~F.col("_keyless"))).select(*NORMALIZED_COLUMNS, *by)
 
 
 def rollup_parsed_keys(raw: DataFrame, aliases: DataFrame) -> DataFrame:

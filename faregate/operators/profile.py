@@ -81,6 +81,7 @@ def value_frequencies(raw: DataFrame, k: int = 20, columns: list[str] = RAW_COLU
     )
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc_nulls_first())
-    distinct = F.count("value").over(Window.partitionBy("column_name"))
-    ranked = counts.withColumns({"rank": F.row_number().over(order).cast("int"), "distinct_values": distinct})
-    return ranked.filter(F.col("rank") <= k).select("column_name", "rank", "value", "rows", "distinct_values")
+    # Ranked on its own, so that each task can keep its k most frequent values before they meet.
+    top = counts.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+    distinct = counts.groupBy("column_name").agg(F.count("value").alias("distinct_values"))
+    return top.join(distinct, "column_name").select("column_name", "rank", "value", "rows", "distinct_values")

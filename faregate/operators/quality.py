@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from faregate.functions.counts import (
     COUNT_COLUMNS,
     RAW_COUNT_COLUMNS,
-    count_value_or_null,
     is_invalid_count,
     parse_count,
 )
@@ -28,7 +27,7 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
         F.count_distinct("source_file").alias("files"),
     )
     repeated = groups.filter(F.col("copies") > 1)
-    surplus = (F.col("copies") - 1) * count_value_or_null(F.col("pax_TOTAL"))
+    surplus = (F.col("copies") - 1) * parse_count(F.col("pax_TOTAL"), "pax_TOTAL")
     return repeated.withColumn("surplus_total", surplus.cast("bigint"))
 
 

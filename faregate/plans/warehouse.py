@@ -182,19 +182,23 @@ def backfill_by_month(wh: Warehouse, clean: DataFrame, staging: str) -> None:
     """Load clean rows one calendar month at a time, in date order.
 
     Each month is a full insert-only load that commits before the next starts.
-    A progress table under the warehouse root records finished months, so a
-    stopped backfill resumes at the first month not fully loaded. The month
-    list is a handful of values per year; each month's load is distributed.
+    A progress table under the warehouse root records finished months with a
+    checksum of their rows: a stopped backfill resumes at the first month not fully
+    loaded, and a month for which a later batch brings other rows is loaded again.
+    The month list is a handful of values per year; each month's load is distributed.
     """
     progress_path = join_path(wh.root, "_backfill_progress")
     spark = wh.spark
-    spark.createDataFrame([], "month DATE").write.mode("ignore").parquet(progress_path)
+    progress_schema = "month DATE, rows BIGINT, checksum DECIMAL(38,0)"
+    spark.createDataFrame([], progress_schema).write.mode("ignore").parquet(progress_path)
     batch = materialize(clean.withColumn("_month", F.trunc("fecha", "month")), join_path(staging, "clean"))
-    done = {r.month for r in spark.read.schema("month DATE").parquet(progress_path).collect()}
-    months = [r._month for r in batch.select("_month").distinct().orderBy("_month").collect()]
-    for month in months:
-        if month in done:
+    done = {tuple(r) for r in spark.read.schema(progress_schema).parquet(progress_path).collect()}
+    checksum = F.sum(F.xxhash64(*clean.columns).cast("decimal(38,0)")).cast("decimal(38,0)")
+    months = batch.groupBy("_month").agg(F.count(F.lit(1)), checksum).orderBy("_month").collect()
+    for state in map(tuple, months):
+        if state in done:
             continue
+        month = state[0]
         rows = batch.filter(F.col("_month") == F.lit(month)).drop("_month")
         load_incremental(wh, rows, join_path(staging, month.strftime("%Y-%m")))
-        spark.createDataFrame([(month,)], "month DATE").write.mode("append").parquet(progress_path)
+        spark.createDataFrame([state], progress_schema).write.mode("append").parquet(progress_path)

@@ -93,11 +93,10 @@ def manifest(lines: DataFrame) -> DataFrame:
         F.bool_and("valid_utf8").alias("utf8"),
         F.count(F.lit(1)).alias("lines"),
         F.max(F.when(F.col("line_no") > 1, F.col("fields"))).alias("widest"),
+        F.max(F.when(F.col("line_no") == 1, F.col("bytes"))).alias("header_bytes"),
     )
-    headers = prepared.filter(F.col("line_no") == 1).select("file_name", F.col("bytes").alias("header_bytes"))
-    files = per_file.join(headers, "file_name", "left")
     encoding = F.when(F.col("utf8"), F.lit("UTF-8")).otherwise(F.lit("Latin-1"))
-    files = files.withColumn("encoding", encoding).withColumn("header", _decode(F.col("header_bytes"), F.col("encoding")))
+    files = per_file.withColumn("encoding", encoding).withColumn("header", _decode(F.col("header_bytes"), F.col("encoding")))
     files = files.withColumn("header_fields", split_fields(F.col("header")))
 
     hf = F.col("header_fields")
@@ -179,9 +178,11 @@ def data_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     is_named = F.col("layout") == "NAMED"
     with_packed = with_fields.withColumn(
-        "packed_text", F.when(~is_named, unquote(F.element_at(F.col("fields"), F.col("packed_pos"))))
+        "packed_text", F.when(~is_named, unquote(F.try_element_at(F.col("fields"), F.col("packed_pos"))))
     )
-    keep = F.when(is_named, F.col("text") != F.col("header")).otherwise(F.col("packed_text") != F.col("inner_header"))
+    # A blank or short line has no packed field; it differs from the header and gives a row of NULLs.
+    repeats_header = F.when(is_named, F.col("text") == F.col("header")).otherwise(F.col("packed_text").eqNullSafe(F.col("inner_header")))
+    keep = ~repeats_header
 
     # The ten values are built once as an array (by header name, or by position
     # inside the packed field) and then taken apart, so each column does not
@@ -189,7 +190,7 @@ def data_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(c) for c in RAW_COLUMNS])
     by_name = F.transform(
         names,
-        lambda name: unquote(F.try_element_at(F.col("fields"), F.array_position(F.col("header_fields"), name).cast("int"))),
+        lambda name: F.try_element_at(F.col("fields"), F.array_position(F.col("header_fields"), name).cast("int")),
     )
     inner = F.split(F.col("packed_text"), ";", -1)
     by_pos = F.transform(F.sequence(F.lit(1), F.lit(len(RAW_COLUMNS))), lambda i: F.try_element_at(inner, i))

@@ -12,12 +12,13 @@ Two sinks are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.counts import COUNT_COLUMNS
 
 STAGE_COLUMNS = ["fecha", "desde", "hasta", "linea", "estacion", *COUNT_COLUMNS]
+NAMES = ["linea", "estacion"]
 STAGE_SCHEMA = (
     "fecha DATE, desde STRING, hasta STRING, linea STRING, estacion STRING, "
     "pax_pagos BIGINT, pax_pases_pagos BIGINT, pax_franq BIGINT, pax_total BIGINT"
@@ -41,7 +42,9 @@ _CSV_OPTIONS = {
 
 def write_csv_stage(clean: DataFrame, target: str) -> None:
     """Write clean rows as a ``;`` CSV stage with a header, replacing an earlier stage at ``target``."""
-    clean.select(*STAGE_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(target)
+    # Line breaks in names are written as \n and \r, so that every row stays on one line and files can be split.
+    one_line = {c: F.replace(F.replace(F.replace(F.col(c), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r")) for c in NAMES}
+    clean.select(*STAGE_COLUMNS).withColumns(one_line).write.mode("overwrite").options(**_CSV_OPTIONS).csv(target)
 
 
 def read_csv_stage(spark: SparkSession, target: str) -> DataFrame:
@@ -64,18 +67,25 @@ def read_csv_stage(spark: SparkSession, target: str) -> DataFrame:
         )
         for c in ("desde", "hasta")
     }
-    return rows.withColumns(checked)
+    return rows.withColumns(checked | {c: _restore_breaks(F.col(c)) for c in NAMES})
+
+
+def _restore_breaks(c: Column) -> Column:
+    """Undo the escapes of line breaks and backslashes."""
+    parts = F.split(c, r"\\\\", -1)  # doubled backslashes, between which every single one starts an escape
+    restored = F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(restored, "\\")
 
 
 def write_clean_by_month(clean: DataFrame, target: str) -> None:
     """Write clean rows into ``anio=YYYY/mes=M`` folders, replacing only the batch's months.
 
-    Rows are first clustered by month so that each month is written by few
-    tasks (few files per folder), whatever the number of input partitions.
+    Rows are first clustered by month so that each folder gets few files; Spark
+    splits a month too large for one task.
     """
     by_month = clean.withColumns({"anio": F.year("fecha").cast("int"), "mes": F.month("fecha").cast("int")})
     (
-        by_month.repartition("anio", "mes")
+        by_month.hint("rebalance", "anio", "mes")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("anio", "mes")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RAW_COLUMNS = [
     "FECHA",
@@ -35,27 +34,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table arrives as many splits and passes through untouched; a table
-    stored in a few big row groups would otherwise run its per-row parsing in
-    a few tasks while the other cores idle. Rows are placed by a hash of their
-    position in the scan (split and row number): unlike a round-robin
-    repartition this needs no sort to be repeatable when a task is retried,
-    since a split is always read in the same order, and unlike hashing the
-    row's values it needs no column, so the scan still reads only the columns
-    the query uses.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
-
-
 def turnstile_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw turnstile rows, spread over the cluster's cores for the per-row parsing."""
-    return spread(read_table(spark, folder, "turnstile_counts"))
+    """Raw turnstile rows as exported."""
+    return read_table(spark, folder, "turnstile_counts")
 
 
 def station_aliases(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_clusters_cover_every_station(spark, small):
 
 def test_forecast_beats_naive_forecasts_on_held_out_weeks(spark, data_dir):
     clean = clean_rows(spark, f"{data_dir}/sf0.01").cache()
-    errors = demand_models.forecast_holdout_errors(clean, horizon_days=14, history_weeks=8).first()
+    errors = demand_models.forecast_holdout_errors(clean, horizon_days=14).first()
     assert errors.rows > 1000
     assert errors.model_mae < errors.station_mean_mae
     assert errors.model_mae < errors.last_week_mae
