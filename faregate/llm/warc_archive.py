@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregate.workspace import join_path, new_run_folder
+from faregate.workspace import join_path, materialize, new_run_folder
 
 END = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -31,18 +31,19 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
 
 
-def with_revisits(pages: DataFrame) -> DataFrame:
+def with_revisits(pages: DataFrame, folder: str) -> DataFrame:
     """``pages`` with ``payload``, ``digest`` and ``refers_to``: the smallest page_id with an equal payload, if another.
 
-    Payloads under 100 bytes never refer to others.
+    Payloads under 100 bytes never refer to others. Equal payloads are found by
+    their digests alone. The list of revisits is written under ``folder`` first: its
+    size is then known, and payloads are only shuffled if it is too long to broadcast.
     """
     payload = F.coalesce("html", F.lit(""))
     described = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2(F.col("payload").cast("binary"), 256))
-    long_enough = F.octet_length("payload") >= LEAST_REVISIT_BYTES
-    firsts = described.where(long_enough).groupBy("digest").agg(F.min("page_id").alias("first"))
-    return described.join(firsts, "digest", "left").select(
-        "page_id", "url", "payload", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")
-    )
+    digests = described.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("page_id", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("last > refers_to")
+    revisits = digests.join(firsts.drop("last"), "digest").where("page_id > refers_to").distinct()
+    return described.join(materialize(revisits, join_path(folder, "revisits")), ["page_id", "digest"], "left")
 
 
 def warc_record(captured: Column) -> Column:
@@ -77,12 +78,14 @@ def write_archives(pages: DataFrame, folder: str | None = None, archive_bytes: i
     carry no capture time: ids count captures, and each is dated one second after
     the one before, from 2024 on.
     """
-    folder = join_path(folder or new_run_folder(pages.sparkSession, "warc"), "archives")
-    size = pages.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 600)).first()[0] or 0
+    folder = folder or new_run_folder(pages.sparkSession, "warc")
+    archives = join_path(folder, "archives")
+    size = pages.agg(F.avg(F.coalesce(F.octet_length("html"), F.lit(0)) + 600)).first()[0] or 1
     captured = F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id"))
-    dealt = with_revisits(pages).repartition(max(1, -(-size // archive_bytes)), F.xxhash64("page_id"))
-    dealt.select(warc_record(captured).alias("value")).write.option("lineSep", END + END).text(folder)
-    return folder
+    records = with_revisits(pages, folder).select(warc_record(captured).alias("value"))
+    per_archive = max(1, int(archive_bytes / size))
+    records.write.option("lineSep", END + END).option("maxRecordsPerFile", per_archive).text(archives)
+    return archives
 
 
 def read_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], memoryview]]:
