@@ -33,7 +33,8 @@ class ImportanceSampler:
     been seen so many more times in proportion. The target model is fitted on at
     most ``fit_documents`` documents, chosen by a hash of their ids. ``share`` is
     the part of the documents to draw; by default it is the part for which the
-    target model is the more likely of the two.
+    target model is the more likely of the two, or more if that would leave out
+    over ``target_loss`` of the target's own documents.
     """
 
     buckets: int = 1 << 18
@@ -42,6 +43,7 @@ class ImportanceSampler:
     seed: int = 11
     fit_documents: int = 50_000
     share: float | None = None
+    target_loss: float = 0.01
 
 
 def _ngrams(texts: pa.Array, spec: ImportanceSampler) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +157,9 @@ def resample(docs: DataFrame, labels: DataFrame, spec: ImportanceSampler | None
     weighed = log_weights(docs.where("doc_id is not null"), ratios, spec).withColumn("draw_key", F.col("log_weight") - F.log(-F.log(uniform)))
     step = F.floor(F.asinh("draw_key") * 4096)  # a fixed scale: the driver sees some ten thousand counts at most
     weighed = materialize(weighed.withColumn("step", step), join_path(folder, "weights"))
-    steps = weighed.groupBy("step").agg(F.count("*").alias("n"), F.count_if(F.col("log_weight") >= 0).alias("likely")).collect()
+    usual = weighed.join(F.broadcast(target), "doc_id").agg(F.percentile_approx("log_weight", spec.target_loss, 10_000)).first()[0]
+    likely = F.count_if(F.col("log_weight") >= min(0.0, usual or 0.0)).alias("likely")
+    steps = weighed.groupBy("step").agg(F.count("*").alias("n"), likely).collect()
     total = sum(row["n"] for row in steps)
     left = round(spec.share * total) if spec.share is not None else sum(row["likely"] for row in steps)
     last = None

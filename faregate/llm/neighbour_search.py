@@ -29,7 +29,7 @@ class CollisionSearch:
     """
 
     neighbours: int = 20
-    lines: int = 128
+    lines: int = 96
     reach: float = 0.9
     first_radius: float = 0.35
     growth: float = 1.12
