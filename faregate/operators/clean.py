@@ -1,9 +1,9 @@
 """Cleaning normalised station-slot rows: opening hours, de-duplication, nulls.
 
 Key de-duplication keeps, per station-slot key, the row whose raw (date, start,
-end) text is least in code-point order. It is a hash aggregation of
-``min(struct(raw text, values))`` rather than a sorted window, so Spark combines
-map-side and never sorts a whole key group.
+end) text is least in code-point order. It is an aggregation of
+``min(struct(raw text, values))`` rather than a window: Spark sorts each task's
+rows by key, combines them there, and shuffles one row per key and task.
 """
 
 from __future__ import annotations
