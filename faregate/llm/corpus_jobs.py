@@ -15,6 +15,7 @@ from faregate.llm.shuffle_shards import write_shuffled_shards
 from faregate.llm.token_histogram import context_limits, length_histogram, token_lengths
 from faregate.llm.warc_archive import archive_and_index
 from faregate.sources.tables import read_table
+from faregate.workspace import join_path, materialize, new_run_folder
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens of the corpus within, over and cut at every context limit."""
-    return context_limits(length_histogram(token_lengths(read_table(spark, folder, "documents"))))
+    histogram = length_histogram(token_lengths(read_table(spark, folder, "documents")))
+    return context_limits(materialize(histogram, join_path(new_run_folder(spark, "token_histogram"), "lengths")))  # used twice, encoded once
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
