@@ -66,6 +66,10 @@ class SortedProjections:
         self.order = self.order.ravel()
         self.radius = spec.first_radius
 
+    def _count(self, starts: list[int], stops: list[int]) -> np.ndarray:
+        """How often each vector stands in these runs of the sorted arrays."""
+        return np.bincount(np.concatenate([self.order[a:b] for a, b in zip(starts, stops, strict=True)]), minlength=len(self.vectors))
+
     def search(self, query: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and inner products of the nearest vectors found, without the one at place ``own``.
 
@@ -77,7 +81,7 @@ class SortedProjections:
         centre = np.append(query / size, 0) @ self.lines
         centre = np.clip(centre, -self.apart[1] / 4, self.apart[1] / 4) + self.apart
         low = high = np.searchsorted(self.values, centre)
-        hits = np.zeros(count, np.int64)
+        hits = None
         seen = np.zeros(count, bool)
         if own >= 0:
             seen[own] = True
@@ -89,18 +93,24 @@ class SortedProjections:
             else:
                 wider_low = np.searchsorted(self.values, centre - spec.reach * radius)
                 wider_high = np.searchsorted(self.values, centre + spec.reach * radius)
-                sides = zip([*wider_low, *high], [*low, *wider_high], strict=True)
-                fresh = [self.order[a:b] for a, b in sides]
-                hits += np.bincount(np.concatenate(fresh), minlength=count)
+                if hits is None and 2 * (wider_high - wider_low).sum() > len(self.order):
+                    # Wide first windows are counted by what they leave out on each line.
+                    ends = np.arange(spec.lines + 1) * count
+                    hits = spec.lines - self._count([*ends[:-1], *wider_high], [*wider_low, *ends[1:]])
+                else:
+                    hits = (0 if hits is None else hits) + self._count([*wider_low, *high], [*low, *wider_high])
                 low, high = wider_low, wider_high
                 rest = np.flatnonzero((hits >= spec.threshold()) & ~seen)
             seen[rest] = True
             places = np.concatenate([places, rest])
-            scores = np.concatenate([scores, (self.vectors[rest] * query).sum(1)])
+            scores = np.concatenate([scores, self.vectors[rest] @ query])
             self.radius = radius
             within = (1 - radius**2 / 2) * size * self.longest  # the inner product at the radius
-            if radius > 2 or (len(places) >= wanted and np.partition(scores, -wanted)[-wanted] >= within):
-                return places, scores
+            last = np.partition(scores, -wanted)[-wanted] if 0 < wanted <= len(places) else -np.inf
+            if radius > 2 or last >= within:
+                # Matrix products may round equal vectors apart; the nearest are scored again, each in the same way.
+                nearest = places[scores >= last - 1e-9 * size * self.longest]
+                return nearest, (self.vectors[nearest] * query).sum(1)
             radius *= spec.growth
 
 
