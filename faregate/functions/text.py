@@ -79,11 +79,15 @@ def fold_accents(c: Column) -> Column:
     return F.regexp_replace(F.translate(c, _ACCENTED, _BASE), r"\p{M}+", "")
 
 
+def fold_name(c: Column) -> Column:
+    """A name without accents, in lower case, with runs of white space as one space."""
+    return F.regexp_replace(F.lower(fold_accents(c)), r"(?U)\s+", " ")
+
+
 def fold_station(c: Column) -> Column:
     """Loose form of a station name for spotting look-alikes.
 
     Accents are removed, the text is lower-cased, white-space runs become one
     space, and a final ``.X`` line suffix (a dot and one letter) is dropped.
     """
-    spaced = F.regexp_replace(F.lower(fold_accents(c)), r"(?U)\s+", " ")
-    return F.regexp_replace(spaced, r"\.\p{L}$", "")
+    return F.regexp_replace(fold_name(c), r"\.\p{L}$", "")

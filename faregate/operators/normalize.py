@@ -136,3 +136,25 @@ def rollup_parsed_keys(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return prepared.groupBy(*keys).agg(
         *[_sum_or_zero(c) for c in COUNT_COLUMNS], F.count(F.lit(1)).alias("raw_rows")
     )
+
+
+def latest_delivery_rollup(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Station-slot roll-up that counts each turnstile reading once, from its latest delivery.
+
+    A reading is one turnstile in one slot at one station. Of its latest delivery,
+    rows with the same four counts are copies and count once; rows that differ are
+    summed. ``surplus_rows`` are the slot's raw rows that do not count.
+    """
+    slot = ["fecha", "desde", "hasta", "linea", "estacion"]
+    rows = type_keys(prepare_raw(raw, aliases)).dropna(subset=slot)
+    different = rows.groupBy(*slot, "MOLINETE", "received_at", *COUNT_COLUMNS).agg(F.count("*").alias("copies"))
+    deliveries = different.groupBy(*slot, "MOLINETE", "received_at").agg(
+        *[_sum_or_zero(c) for c in COUNT_COLUMNS], F.count("*").alias("counted"), F.sum("copies").alias("copies")
+    )
+    latest = F.max(F.struct("received_at", *COUNT_COLUMNS, "counted")).alias("latest")
+    readings = deliveries.groupBy(*slot, "MOLINETE").agg(latest, F.sum("copies").alias("copies"))
+    return readings.groupBy(*slot).agg(
+        *[F.sum(f"latest.{c}").alias(c) for c in COUNT_COLUMNS],
+        F.count("*").alias("readings"),
+        (F.sum("copies") - F.sum("latest.counted")).alias("surplus_rows"),
+    )

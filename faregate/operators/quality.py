@@ -13,7 +13,7 @@ from faregate.functions.counts import (
 )
 from faregate.functions.predicates import any_null
 from faregate.functions.schedule import DEFAULT_HOURS, OpeningHours
-from faregate.functions.text import fold_station, standardize_line, standardize_station
+from faregate.functions.text import fold_name, fold_station, standardize_line, standardize_station
 from faregate.functions.timeparse import parse_day_first_date, parse_slot_time
 from faregate.operators.normalize import apply_aliases, parsed_counts, with_station_names
 
@@ -198,8 +198,23 @@ def turnstile_activity(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def idle_turnstiles(raw: DataFrame, aliases: DataFrame, hours: OpeningHours = DEFAULT_HOURS) -> DataFrame:
-    """Turnstiles counting no riders in opening hours on a day their station counted some."""
+def propose_station_aliases(clean: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each station name that ``stations`` lacks, the most similar known name on its line.
+
+    Names are compared by edit distance, without regard to accents, case and
+    repeated blanks. Only names meet here, one per station, never ridership rows.
+    """
+    names = clean.groupBy("linea", "estacion").agg(F.sum("pax_total").alias("pax_total"))
+    known = stations.select(F.col("linea_subte").alias("linea"), F.col("nombre_estacion").alias("canonical")).distinct()
+    unknown = names.join(known.withColumnRenamed("canonical", "estacion"), ["linea", "estacion"], "left_anti")
+    distance = F.levenshtein(fold_name(F.col("estacion")), fold_name(F.col("canonical"))).alias("distance")
+    pairs = unknown.join(known, "linea", "left").select("linea", "estacion", "pax_total", F.struct(distance, "canonical").alias("known"))
+    nearest = pairs.groupBy("linea", "estacion", "pax_total").agg(F.min("known").alias("known"))
+    return nearest.select("linea", "estacion", "known.canonical", "known.distance", "pax_total")
+
+
+def _turnstile_days(raw: DataFrame, aliases: DataFrame, hours: OpeningHours) -> tuple[DataFrame, DataFrame]:
+    """Riders in opening hours per turnstile and day, and per station and day."""
     rows = _raw_with_names_dates_counts(raw, aliases)
     kept = rows.filter(
         hours.contains(F.col("fecha"), F.col("desde"))
@@ -216,6 +231,31 @@ def idle_turnstiles(raw: DataFrame, aliases: DataFrame, hours: OpeningHours = DE
     per_station = per_turnstile.groupBy("linea", "estacion", "fecha").agg(
         F.sum("turnstile_total").cast("bigint").alias("station_total")
     )
+    return per_turnstile, per_station
+
+
+def turnstile_fault_periods(readings: DataFrame, aliases: DataFrame, hours: OpeningHours = DEFAULT_HOURS) -> DataFrame:
+    """Runs of service days on which a turnstile reported no riders while its station counted some.
+
+    A service day is one on which the station counted riders. Any such day on which
+    the turnstile counted riders, or did not report, ends a run. Windows hold the
+    days of one station or of one turnstile, so the calendar bounds them.
+    """
+    per_turnstile, per_station = _turnstile_days(readings, aliases, hours)
+    station = ["linea", "estacion"]
+    service = per_station.filter(F.col("station_total") > 0).select(
+        *station, "fecha", F.row_number().over(Window.partitionBy(*station).orderBy("fecha")).alias("service_day")
+    )
+    idle = per_turnstile.filter(F.col("turnstile_total") == 0).join(service, [*station, "fecha"])
+    so_far = F.row_number().over(Window.partitionBy("MOLINETE", *station).orderBy("fecha"))
+    runs = idle.withColumn("run", F.col("service_day") - so_far).groupBy("MOLINETE", *station, "run")
+    days = runs.agg(F.min("fecha").alias("first_date"), F.max("fecha").alias("last_date"), F.count("*").alias("days"))
+    return days.drop("run")
+
+
+def idle_turnstiles(raw: DataFrame, aliases: DataFrame, hours: OpeningHours = DEFAULT_HOURS) -> DataFrame:
+    """Turnstiles counting no riders in opening hours on a day their station counted some."""
+    per_turnstile, per_station = _turnstile_days(raw, aliases, hours)
     idle = per_turnstile.filter(F.col("turnstile_total") == 0).join(per_station, ["linea", "estacion", "fecha"])
     return idle.filter(F.col("station_total") > 0).select(
         "MOLINETE", "fecha", "linea", "estacion", "slots_reported", "station_total"

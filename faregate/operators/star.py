@@ -340,3 +340,28 @@ def update_coordinates(estacion: DataFrame, coordinates: DataFrame) -> DataFrame
         F.coalesce("new_latitud", "latitud").cast("decimal(9,6)").alias("latitud"),
         F.coalesce("new_longitud", "longitud").cast("decimal(9,6)").alias("longitud"),
     )
+
+
+def apply_pending_corrections(
+    batch: DataFrame, tiempo: DataFrame, turno: DataFrame, estacion: DataFrame, registros: DataFrame
+) -> DataFrame:
+    """The fact table with the batch's counts in every slot that is stored already.
+
+    Of several facts of one slot the one with the least id stays. All other facts
+    stay as they are; batch rows without a stored fact add nothing. ``corrected``
+    tells whether any count of the fact changed.
+    """
+    slot = ["fecha", "desde", "hasta", "linea", "estacion"]
+    ids = ["id_tiempo", "id_turno", "id_estacion"]
+    stations = estacion.select("id_estacion", F.col("linea_subte").alias("linea"), F.col("nombre_estacion").alias("estacion"))
+    dated = batch.join(tiempo.select("id_tiempo", "fecha"), "fecha").join(turno.select("id_turno", "desde", "hasta"), ["desde", "hasta"])
+    new = dated.join(stations, ["linea", "estacion"]).select(*ids, *slot, F.struct(*COUNT_COLUMNS).alias("new"))
+    facts = registros.select("id_registro", *ids, F.struct(*COUNT_COLUMNS).alias("old")).join(new, ids, "left")
+    # A fact without a new row is a group of its own, so that all of them do not meet in one task.
+    same_slot = Window.partitionBy(*slot, F.when(F.col("new").isNull(), F.col("id_registro")))
+    kept = facts.withColumn("least", F.min("id_registro").over(same_slot)).filter(F.col("new").isNull() | (F.col("id_registro") == F.col("least")))
+    changed = F.lit(False)
+    for c in COUNT_COLUMNS:
+        changed = changed | ~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    counts = F.coalesce("new", "old")
+    return kept.select("id_registro", *ids, *[counts[c].alias(c) for c in COUNT_COLUMNS], (F.col("new").isNotNull() & changed).alias("corrected"))

@@ -125,6 +125,11 @@ def rollup_parsed_keys(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.rollup_parsed_keys(raw_rows(spark, folder), aliases(spark, folder))
 
 
+def latest_delivery_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-slot ridership in which re-delivered export files count once."""
+    return normalize.latest_delivery_rollup(raw_rows(spark, folder), aliases(spark, folder))
+
+
 def invalid_count_values(spark: SparkSession, folder: str) -> DataFrame:
     """Count texts that would stop normalisation; run before it as a gate."""
     return quality.invalid_count_values(raw_rows(spark, folder))

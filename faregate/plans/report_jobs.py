@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregate.operators import analytics, anomaly, approx, demand_models, profile, quality
 from faregate.plans.stages import aliases, clean_rows, raw_rows
+from faregate.sources.tables import read_table
 
 
 def weekday_weekend_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +109,16 @@ def idle_turnstiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.idle_turnstiles(raw_rows(spark, folder), aliases(spark, folder))
 
 
+def turnstile_fault_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a watched turnstile stood still while its station was busy."""
+    return quality.turnstile_fault_periods(read_table(spark, folder, "turnstile_readings"), aliases(spark, folder))
+
+
+def propose_station_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries to review for the alias table: names the warehouse lacks, with their nearest known station."""
+    return quality.propose_station_aliases(clean_rows(spark, folder), read_table(spark, folder, "wh_estacion"))
+
+
 def approx_distinct_turnstiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_distinct_turnstiles(raw_rows(spark, folder), aliases(spark, folder))
 

@@ -147,6 +147,16 @@ def pending_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return star.pending_corrections(clean_rows(spark, folder), s["tiempo"], s["turno"], s["estacion"], s["registros"])
 
 
+def apply_pending_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a fact table that takes the clean rows' counts for slots stored already.
+
+    The stored facts are only read, so they are whole whether or not the run succeeds.
+    """
+    s = _stored(spark, folder)
+    corrected = star.apply_pending_corrections(clean_rows(spark, folder), s["tiempo"], s["turno"], s["estacion"], s["registros"])
+    return materialize(corrected, join_path(new_run_folder(spark, "corrections"), "registros"))
+
+
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     s = _stored(spark, folder)
     return star.fact_reconciliation(clean_rows(spark, folder), s["tiempo"], s["registros"])
