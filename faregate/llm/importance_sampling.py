@@ -33,8 +33,9 @@ class ImportanceSampler:
     been seen so many more times in proportion. The target model is fitted on at
     most ``fit_documents`` documents, chosen by a hash of their ids. ``share`` is
     the part of the documents to draw; by default it is the part for which the
-    target model is the more likely of the two, or more if that would leave out
-    over ``target_loss`` of the target's own documents.
+    target model is the more likely of the two. If that would leave out over
+    ``target_loss`` of the target's own documents, every weight is raised by so much
+    per n-gram that it does not, so that short and long texts gain alike.
     """
 
     buckets: int = 1 << 18
@@ -118,7 +119,7 @@ def log_ratios(counts: DataFrame, spec: ImportanceSampler) -> np.ndarray:
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray, spec: ImportanceSampler) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every document that holds an n-gram."""
+    """``doc_id``, ``log_weight`` and number of n-grams (``ngrams``) of every document that holds an n-gram."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
@@ -128,16 +129,18 @@ def log_weights(docs: DataFrame, ratios: np.ndarray, spec: ImportanceSampler) ->
             for texts in small_slices(batch.column("text")):
                 found, rows = _ngrams(texts, spec)
                 weights = np.bincount(rows, shared.value[found], len(texts))
-                full = np.flatnonzero(np.bincount(rows, minlength=len(texts)))
+                ngrams = np.bincount(rows, minlength=len(texts))
+                full = np.flatnonzero(ngrams)
                 ids = batch.column("doc_id").slice(at, len(texts))
                 at += len(texts)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(full)), pa.array(weights[full])], ["doc_id", "log_weight"])
+                columns = [ids.take(pa.array(full)), pa.array(weights[full]), pa.array(ngrams[full])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "log_weight", "ngrams"])
 
-    return docs.select("doc_id", "text").mapInArrow(weigh, f"doc_id {kind}, log_weight double")
+    return docs.select("doc_id", "text").mapInArrow(weigh, f"doc_id {kind}, log_weight double, ngrams bigint")
 
 
 def resample(docs: DataFrame, labels: DataFrame, spec: ImportanceSampler | None = None) -> DataFrame:
-    """The drawn documents: ``doc_id``, ``log_weight`` and ``draw_key`` (the weight with its noise).
+    """The drawn documents: ``doc_id``, ``log_weight`` and ``draw_key`` (the weight, raised if need be, with its noise).
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) names the target: quality 1 and
     not toxic. Null labels name nothing. Without any target document both models
@@ -154,12 +157,15 @@ def resample(docs: DataFrame, labels: DataFrame, spec: ImportanceSampler | None
     marked = docs.select("doc_id", "text").join(F.broadcast(target), "doc_id", "left")  # at most fit_documents ids
     ratios = log_ratios(ngram_counts(marked, spec), spec)
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(spec.seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    weighed = log_weights(docs.where("doc_id is not null"), ratios, spec).withColumn("draw_key", F.col("log_weight") - F.log(-F.log(uniform)))
-    step = F.floor(F.asinh("draw_key") * 4096)  # a fixed scale: the driver sees some ten thousand counts at most
-    weighed = materialize(weighed.withColumn("step", step), join_path(folder, "weights"))
-    usual = weighed.join(F.broadcast(target), "doc_id").agg(F.percentile_approx("log_weight", spec.target_loss, 10_000)).first()[0]
-    likely = F.count_if(F.col("log_weight") >= min(0.0, usual or 0.0)).alias("likely")
-    steps = weighed.groupBy("step").agg(F.count("*").alias("n"), likely).collect()
+    weighed = materialize(log_weights(docs.where("doc_id is not null"), ratios, spec), join_path(folder, "weights"))
+    raised = F.col("log_weight")
+    if spec.share is None:
+        per_ngram = F.percentile_approx(F.col("log_weight") / F.col("ngrams"), spec.target_loss, 10_000)
+        usual = weighed.join(F.broadcast(target), "doc_id").agg(per_ngram).first()[0]
+        raised = raised - F.col("ngrams") * min(0.0, usual or 0.0)
+    weighed = weighed.select("doc_id", "log_weight", (raised - F.log(-F.log(uniform))).alias("draw_key"), (raised >= 0).alias("likely"))
+    weighed = weighed.withColumn("step", F.floor(F.asinh("draw_key") * 4096))  # a fixed scale: the driver sees some ten thousand counts at most
+    steps = weighed.groupBy("step").agg(F.count("*").alias("n"), F.count_if("likely").alias("likely")).collect()
     total = sum(row["n"] for row in steps)
     left = round(spec.share * total) if spec.share is not None else sum(row["likely"] for row in steps)
     last = None
@@ -168,10 +174,10 @@ def resample(docs: DataFrame, labels: DataFrame, spec: ImportanceSampler | None
             break
         left -= last["n"]
     if last is None:
-        return weighed.drop("step")
+        return weighed.drop("step", "likely")
     sure = weighed.where(F.col("step") > last["step"])
     edge = weighed.where(F.col("step") == last["step"]).orderBy(F.desc("draw_key"), "doc_id").limit(left)
-    return sure.unionByName(edge).drop("step")
+    return sure.unionByName(edge).drop("step", "likely")
 
 
 def keep_resampled(docs: DataFrame, labels: DataFrame, spec: ImportanceSampler | None = None) -> DataFrame:
