@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from faregate.llm.bpe_stream import encode_documents
 from faregate.llm.decontamination import contamination
+from faregate.llm.fill_in_middle import example_digests, fill_in_middle
 from faregate.llm.importance_sampling import resample
 from faregate.llm.line_dedup import dedup_lines
+from faregate.llm.merkle_manifest import prove_records, record_digest
 from faregate.llm.neighbour_search import nearest_vectors
 from faregate.llm.ngram_join import jaccard_join
+from faregate.llm.passage_dedup import dedup_passages
 from faregate.llm.shuffle_shards import write_shuffled_shards
 from faregate.llm.token_histogram import context_limits, length_histogram, token_lengths
 from faregate.llm.warc_archive import archive_and_index
@@ -76,3 +79,25 @@ def shuffled_corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, those removed as part of an earlier passage, and a digest of the rest."""
+    left = dedup_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document in a Merkle tree over all of them, and whether a partly altered copy still passes.
+
+    About one record in seven is altered: its ``n_chars`` is one more.
+    """
+    record = lambda n_chars: record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed = F.when(altered, record(F.col("n_chars") + 1))
+    return prove_records(read_table(spark, folder, "documents"), "lang", "doc_id", record(F.col("n_chars")), claimed)
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut for infilling, with digests of the example and of the text rebuilt from it."""
+    return example_digests(fill_in_middle(read_table(spark, folder, "documents")))

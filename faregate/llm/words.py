@@ -28,6 +28,9 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUES = _byte_values()
+#: Tells every byte apart; words end at ASCII white space only.
+EXACT = np.random.default_rng(19).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+EXACT[[9, 10, 11, 12, 13, 32]] = 0
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -62,9 +65,9 @@ def small_slices(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]
         start = stop
 
 
-def _hash_piece(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, text_starts: np.ndarray, byte_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and start positions of the words in ``data``; a word never spans a text start."""
-    values = _VALUES[data]
+    values = byte_values[data]
     inside = values != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -77,10 +80,10 @@ def _hash_piece(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray,
     return mix(np.add.reduceat(values, starts) * inverses[starts]), starts
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, byte_values: np.ndarray = _VALUES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and where each text's words begin (one entry more than texts).
 
-    A null text has no words.
+    A null text has no words. ``byte_values`` says which bytes count as the same and which (0) end a word.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -92,13 +95,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     while at < len(data):
         end = min(len(data), at + PIECE_BYTES)
         while end < len(data):  # cut behind a separator, so that no word is split
-            cut = np.flatnonzero(_VALUES[data[at:end]] == 0)
+            cut = np.flatnonzero(byte_values[data[at:end]] == 0)
             if len(cut):
                 end = at + int(cut[-1]) + 1
                 break
             end = min(len(data), end + PIECE_BYTES)
         inner = offsets[(offsets >= at) & (offsets < end)] - at
-        found, where = _hash_piece(data[at:end], inner)
+        found, where = _hash_piece(data[at:end], inner, byte_values)
         hashes.append(found)
         starts.append(where + at)
         at = end
