@@ -11,9 +11,11 @@ they compact to a span, within their bundle first and then across bundles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +36,12 @@ def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _bundles(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Neighbouring windows with the same anchor: a row each, with where they start and 32 more bits of every window's hash."""
+    """Neighbouring windows with the same anchor: a row each, with where they start and 32 more bits of every window's hash.
+
+    Of equal rows within a slice of texts only the first needs to meet its equals elsewhere.
+    The others name it as their source and leave under keys of their own, so that a passage
+    which most documents share does not gather in one place.
+    """
     anchor_words = window // 2
     shifts = window - anchor_words + 1
     for batch in batches:
@@ -62,36 +69,60 @@ def _bundles(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             opens[1:] = (start + lead)[1:] != (start + lead)[:-1]
             opens[1:] |= doc[1:] != doc[:-1]
             first = np.flatnonzero(opens)
-            prints = pa.array((whole >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            last = np.append(first[1:], len(start)) - 1
+            source = _sources(pc.rank(ids, tiebreaker="dense").to_numpy()[doc[first]], (start - bounds[doc])[first], whole[first], whole[last])
+            known = source != np.arange(len(first))
+            seed = np.uint64(int.from_bytes(blake2b(repr(ids.to_pylist()).encode(), digest_size=8).digest()))
+            anchor = np.where(known, mix(seed + np.arange(len(first), dtype=np.uint64)), lowest[first])
+            kept = np.repeat(~known, last - first + 1)
+            ends = np.cumsum(np.where(known, 0, last - first + 1))
+            prints = pa.array((whole[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            at = (start - bounds[doc])[first]
             columns = [
-                pa.array(lowest[first].view(np.int64)), ids.take(pa.array(doc[first])), pa.array((start - bounds[doc])[first]),
-                pa.array(lead[first].astype(np.int32)), pa.ListArray.from_arrays(pa.array(np.append(first, len(start)).astype(np.int32)), prints),
+                pa.array(anchor.view(np.int64)), ids.take(pa.array(doc[first])), pa.array(at), pa.array(at + last - first + window),
+                pa.array(lead[first].astype(np.int32)), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), prints),
+                ids.take(pa.array(doc[first][source], mask=~known)), pa.array(at[source], mask=~known),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "lead", "prints"])
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "end", "lead", "prints", "source_doc", "source_start"])
+
+
+def _sources(doc: np.ndarray, start: np.ndarray, *content: np.ndarray) -> np.ndarray:
+    """For each row the first one, by ``doc`` and ``start``, with equal ``content``; a row at the same place is its own."""
+    order = np.lexsort((start, doc, *content))
+    opens = np.ones(len(order), bool)
+    opens[1:] = np.any([values[order][1:] != values[order][:-1] for values in content], axis=0)
+    source = np.empty(len(order), np.int64)
+    source[order] = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
+    same = (doc[source] == doc) & (start[source] == start)
+    return np.where(same, np.arange(len(order)), source)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Passages of at least ``window`` words that also start earlier: ``doc_id``, ``start``, ``end`` and their source.
 
     Words are what ASCII white space separates, numbered from 0; ``end`` is the number after
-    the last one. ``source_doc`` and ``source_start`` say where the passage stands first: in
-    the document with the smallest doc_id, there at the earliest word. Spans of a document
+    the last one. ``source_doc`` and ``source_start`` name an earlier place of the same words: in
+    a document with a smaller doc_id, or further up in the same one. Spans of a document
     may overlap where their sources differ. Null texts and rows without a doc_id have none.
 
     Two windows are equal if 96 bits of hash are (64 of the anchor, 32 of the whole).
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    bundles = texts.mapInArrow(lambda batches: _bundles(batches, window), f"anchor bigint, doc_id {kind}, start bigint, lead int, prints array<int>")
-    shared = bundles.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1")
-    edges = shared.select("anchor", "doc_id", F.col("start").alias("bundle"), "lead", F.posexplode("prints").alias("at", "print"))
-    edges = edges.select("anchor", "doc_id", "bundle", (F.col("bundle") + F.col("at")).alias("start"), (F.col("lead") - F.col("at")).alias("lead"), "print")
+    schema = f"anchor bigint, doc_id {kind}, start bigint, end bigint, lead int, prints array<int>, source_doc {kind}, source_start bigint"
+    bundles = texts.mapInArrow(lambda batches: _bundles(batches, window), schema)
+    shared = bundles.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1 or source_start is not null")
+    edges = shared.select("anchor", "doc_id", "start", "end", "lead", "source_doc", "source_start", F.posexplode_outer("prints").alias("at", "print"))
+    bundle, at = F.struct("start", "end").alias("bundle"), F.coalesce("at", F.lit(0))
+    edges = edges.select("anchor", "doc_id", bundle, (F.col("start") + at).alias("start"), (F.col("lead") - at).alias("lead"), "print", "source_doc", "source_start")
     same_edge = Window.partitionBy("anchor", "lead", "print").orderBy("doc_id", "start")
-    source = F.first(F.struct("doc_id", "start")).over(same_edge)
+    known = F.when(F.col("source_start").isNotNull(), F.struct(F.col("source_doc").alias("doc_id"), F.col("source_start").alias("start")))
+    source = F.coalesce(known, F.first(F.struct("doc_id", "start")).over(same_edge))
     again = edges.withColumn("source", source).where("source <> struct(doc_id, start)")
     # Windows of one path keep their distance from the source.
     path = [F.col("source.doc_id").alias("source_doc"), (F.col("start") - F.col("source.start")).alias("distance")]
-    pieces = again.groupBy("anchor", "doc_id", "bundle", *path).agg(F.min("start").alias("start"), (F.max("start") + window).alias("end"))
+    end = F.when(F.col("print").isNull(), F.col("bundle.end")).otherwise(F.col("start") + window)
+    pieces = again.withColumn("end", end).groupBy("anchor", "doc_id", "bundle", *path).agg(F.min("start").alias("start"), F.max("end").alias("end"))
     along = Window.partitionBy("doc_id", "source_doc", "distance").orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
