@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faregate.functions.text import strip_blank
+
 # Text that the exports use for a missing count.
 MISSING_MARKERS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan"]
 
@@ -18,8 +20,8 @@ def is_missing_marker(text: Column) -> Column:
 
 
 def _grouped_value(text: Column) -> Column:
-    """Integer behind text with thousands dots or a decimal comma; NULL unless it is whole and fits."""
-    plain = F.replace(text, F.lit("."), F.lit(""))
+    """Integer behind text with outer blanks, thousands dots or a decimal comma; NULL unless it is whole and fits."""
+    plain = F.replace(strip_blank(text), F.lit("."), F.lit(""))
     whole = F.regexp_like(plain, F.lit(r"^[+-]?[0-9]+(,0*)?\z"))
     return F.when(whole, F.substring_index(plain, ",", 1).try_cast("bigint"))
 

@@ -30,11 +30,19 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.select(*TYPED_COLUMNS).dropDuplicates()
 
 
-def dedup_keep_first(df: DataFrame, keys: list[str] = SLOT_KEY, order: list[str] = RAW_KEY_TEXT) -> DataFrame:
-    """Per key (NULL equal to NULL), keep the row whose ``order`` columns are least."""
+def dedup_keep_first(
+    df: DataFrame, keys: list[str] = SLOT_KEY, order: list[str] = RAW_KEY_TEXT, wanted: Column | None = None
+) -> DataFrame:
+    """Per key (NULL equal to NULL), keep the row whose ``order`` columns are least.
+
+    ``wanted`` is a condition on the keys; keys that don't meet it are left out. It is
+    asked of the finished groups, so that Spark cannot move it down to the raw rows
+    and skip the checks of their counts.
+    """
     rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
-    picked = df.groupBy(*keys).agg(best)
+    met = F.bool_or(F.lit(True) if wanted is None else wanted).alias("_wanted")
+    picked = df.groupBy(*keys).agg(best, met).filter("_wanted")
     return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
@@ -52,8 +60,8 @@ def clean_station_slots(
     ``by`` names extra columns that split the key de-duplication (each of
     their values is cleaned on its own); they are kept in the output.
     """
-    in_hours = filter_operating_hours(normalized.select(*NORMALIZED_COLUMNS, *by), hours)
-    firsts = dedup_keep_first(in_hours, keys=[*SLOT_KEY, *by])
+    in_hours = hours.contains(F.col("fecha"), F.col("desde"))
+    firsts = dedup_keep_first(normalized.select(*NORMALIZED_COLUMNS, *by), keys=[*SLOT_KEY, *by], wanted=in_hours)
     return clean_nulls(firsts).select(*TYPED_COLUMNS, *by)
 
 

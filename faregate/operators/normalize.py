@@ -122,20 +122,26 @@ def normalize_turnstile_counts(raw: DataFrame, aliases: DataFrame, by: tuple[str
     named = spelled.withColumns(
         {"linea": standardize_line(F.col("_linea_text")), "estacion": standardize_station(F.col("_estacion_text"))}
     )
-    # Whether a key is missing is asked of the finished groups: a filter on the keys
-    # themselves would move down to the raw rows, whose counts would go unchecked.
-    keyless = F.bool_or(any_null(keys)).alias("_keyless")
-    rolled = apply_aliases(named, aliases).groupBy(*keys, *by).agg(*[_sum_or_zero(c) for c in COUNT_COLUMNS], keyless)
+    rolled = apply_aliases(named, aliases).groupBy(*keys, *by).agg(*[_sum_or_zero(c) for c in COUNT_COLUMNS], _keyless(keys))
     return type_keys(rolled.filter(~F.col("_keyless"))).select(*NORMALIZED_COLUMNS, *by)
 
 
+def _keyless(keys: list[str]) -> Column:
+    """Whether a group of a roll-up lacks a key, as a column ``_keyless`` of the roll-up.
+
+    A filter on the keys themselves would move down to the raw rows, and the counts of
+    the rows that it drops would go unchecked.
+    """
+    return F.bool_or(any_null(keys)).alias("_keyless")
+
+
 def rollup_parsed_keys(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Station-slot roll-up after typing dates and times, so spellings of one date merge."""
     keys = ["fecha", "desde", "hasta", "linea", "estacion"]
-    prepared = type_keys(prepare_raw(raw, aliases)).dropna(subset=keys)
-    return prepared.groupBy(*keys).agg(
-        *[_sum_or_zero(c) for c in COUNT_COLUMNS], F.count(F.lit(1)).alias("raw_rows")
+    rolled = type_keys(prepare_raw(raw, aliases)).groupBy(*keys).agg(
+        *[_sum_or_zero(c) for c in COUNT_COLUMNS], F.count(F.lit(1)).alias("raw_rows"), _keyless(keys)
     )
+    return rolled.filter(~F.col("_keyless")).drop("_keyless")
 
 
 def latest_delivery_rollup(raw: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -146,15 +152,17 @@ def latest_delivery_rollup(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     summed. ``surplus_rows`` are the slot's raw rows that do not count.
     """
     slot = ["fecha", "desde", "hasta", "linea", "estacion"]
-    rows = type_keys(prepare_raw(raw, aliases)).dropna(subset=slot)
+    rows = type_keys(prepare_raw(raw, aliases))
     different = rows.groupBy(*slot, "MOLINETE", "received_at", *COUNT_COLUMNS).agg(F.count("*").alias("copies"))
     deliveries = different.groupBy(*slot, "MOLINETE", "received_at").agg(
         *[_sum_or_zero(c) for c in COUNT_COLUMNS], F.count("*").alias("counted"), F.sum("copies").alias("copies")
     )
     latest = F.max(F.struct("received_at", *COUNT_COLUMNS, "counted")).alias("latest")
     readings = deliveries.groupBy(*slot, "MOLINETE").agg(latest, F.sum("copies").alias("copies"))
-    return readings.groupBy(*slot).agg(
+    slots = readings.groupBy(*slot).agg(
         *[F.sum(f"latest.{c}").alias(c) for c in COUNT_COLUMNS],
         F.count("*").alias("readings"),
         (F.sum("copies") - F.sum("latest.counted")).alias("surplus_rows"),
+        _keyless(slot),
     )
+    return slots.filter(~F.col("_keyless")).drop("_keyless")

@@ -33,6 +33,9 @@ SCHEMAS = {"tiempo": TIEMPO_SCHEMA, "turno": TURNO_SCHEMA, "estacion": ESTACION_
 ID_COLUMNS = {"tiempo": "id_tiempo", "turno": "id_turno", "estacion": "id_estacion", "registros": "id_registro"}
 NATURAL_KEYS = {"tiempo": ["fecha"], "turno": ["desde", "hasta"], "estacion": ["linea_subte", "nombre_estacion"]}
 
+#: What makes a fact unique: its date, slot and station.
+FACT_GRAIN = ["id_tiempo", "id_turno", "id_estacion"]
+
 # Column limits of the station dimension: VARCHAR(10) line, VARCHAR(100) name.
 LINE_MAX_CHARS = 10
 NAME_MAX_CHARS = 100

@@ -43,7 +43,7 @@ def clean_station_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_operating_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.filter_operating_hours(normalized_rows(spark, folder))
+    return clean.filter_operating_hours(normalize_turnstile_counts(spark, folder))
 
 
 def dedup_rows(spark: SparkSession, folder: str) -> DataFrame:

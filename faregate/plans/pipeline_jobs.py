@@ -12,36 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.operators.clean import clean_station_slots
-from faregate.operators.normalize import normalize_turnstile_counts
-from faregate.plans.ingest_jobs import ingest_exports
+from faregate.plans.export_updates import load_exports
 from faregate.plans.stages import aliases, clean_rows
-from faregate.plans.warehouse import Warehouse, load_incremental
 from faregate.plans.warehouse_jobs import open_stored_warehouse
 from faregate.sources import sinks
-from faregate.sources.tables import RAW_COLUMNS, export_lines
+from faregate.sources.tables import export_lines
 from faregate.workspace import join_path, materialize, new_run_folder
 
 
-def load_exports_into_warehouse(spark: SparkSession, lines: DataFrame, alias_table: DataFrame, wh: Warehouse, run: str) -> DataFrame:
-    """Ingest export lines, normalise, clean and load them into ``wh``; returns the appended facts.
-
-    Stages are written under ``run``: ``ingest`` (rows, manifest, rejected
-    lines), ``normalized``, and in ``staging`` the clean rows, the quarantine
-    and each table's new rows.
-    """
-    ingest = ingest_exports(lines, join_path(run, "ingest"))
-    raw = ingest.rows.select(*RAW_COLUMNS, "source_file")
-    normalized = materialize(normalize_turnstile_counts(raw, alias_table), join_path(run, "normalized"))
-    result = load_incremental(wh, clean_station_slots(normalized), join_path(run, "staging"))
-    return result.facts
-
-
 def end_to_end_ridership_load(spark: SparkSession, folder: str) -> DataFrame:
     """Raw export files to the warehouse in one run; every fact the load appended."""
     run = new_run_folder(spark, "end_to_end")
     wh = open_stored_warehouse(spark, folder, run)
-    return load_exports_into_warehouse(spark, export_lines(spark, folder), aliases(spark, folder), wh, join_path(run, "first"))
+    facts, _ = load_exports(wh, export_lines(spark, folder), aliases(spark, folder), join_path(run, "first"))
+    return facts
 
 
 def stage_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -543,3 +543,14 @@ positions AS (SELECT linea, estacion, count(*) AS positions
 SELECT p.linea, p.estacion, CAST(p.positions AS INT) AS positions, k.linea IS NOT NULL AS matched
 FROM positions p LEFT JOIN known k ON p.linea = k.linea AND p.estacion = k.estacion
 WHERE k.linea IS NULL OR p.positions > 1"""
+
+# Rows later than 40 days behind the latest slot of all earlier deliveries.
+LATE_WINDOW_DROPS = f"""WITH timed AS (
+  SELECT received_at, {_LINE_STD} AS linea, {_date('FECHA')} AS fecha, {_date('FECHA')} + CAST({_time('DESDE')} AS TIME) AS slot FROM turnstile_counts
+),
+watermarks AS (
+  SELECT received_at, max(max(slot)) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 40 DAY AS watermark
+  FROM timed GROUP BY received_at
+)
+SELECT CAST(fecha AS TIMESTAMP) AS window_start, fecha + INTERVAL 1 DAY AS window_end, linea, count(*) AS dropped_rows
+FROM timed JOIN watermarks USING (received_at) WHERE slot IS NOT NULL AND fecha + INTERVAL 1 DAY <= watermark GROUP BY ALL"""

@@ -6,8 +6,8 @@ partitioned by ``id_tiempo``). It may also start from existing read-only
 tables (``stored``): their rows count as the warehouse's own, and appends go
 under the root. Tables are plain folders, so they survive a new session.
 
-Parquet enforces no keys, so every append first audits the rows it is about
-to write and refuses on a violation. Loads are insert-only: a date, slot,
+Parquet enforces no keys, so every append first checks the rows it is about to
+write, also against the stored rows that they touch, and refuses on a violation. Loads are insert-only: a date, slot,
 station or fact grain already stored is skipped, and stored ids never change.
 Each step's output is written to the run's staging folder before it is
 appended, so a step never reads a table it is writing, and a load stopped
@@ -91,25 +91,43 @@ class Warehouse:
         return star.star_view(self.table("tiempo"), self.table("turno"), self.table("estacion"), self.table("registros"))
 
 
-def _refuse_if(rows: DataFrame, table: str) -> None:
-    """Audit rows about to be appended; raise rather than write a violation."""
+def _marked(rows: DataFrame, other: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``rows`` with ``name``: whether ``other`` has a row with the same keys."""
+    known = other.select(*keys).distinct().withColumn(name, F.lit(True))
+    return rows.join(known, keys, "left").withColumn(name, F.coalesce(name, F.lit(False)))
+
+
+def check_new_rows(wh: Warehouse, table: str, rows: DataFrame) -> None:
+    """Raise ``ConstraintViolation`` if appending ``rows`` would break the schema's constraints.
+
+    The new rows are checked on their own and against the stored rows that they could
+    clash with: a dimension's keys and ids, and for facts the ids that they name and the
+    slots stored for their dates. Facts of other dates are not read. Earlier violations
+    among the stored rows don't stop an append.
+    """
     id_col = star.ID_COLUMNS[table]
-    checks = [F.count_if(F.col(id_col).isNull()).alias("null_id")]
+    duplicates = lambda *keys: F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))
+    checks = {"null_id": F.count_if(F.col(id_col).isNull()), "duplicate_id": duplicates(id_col)}
     if table == "registros":
-        checks.append(
-            F.count_if(any_null(star.COLUMNS["registros"])).alias("null_value")
-        )
-        grain = F.struct("id_tiempo", "id_turno", "id_estacion")
-        checks.append((F.count(F.lit(1)) - F.count_distinct(grain)).alias("duplicate_grain"))
+        stored = wh.table(table).join(rows.select(FACT_PARTITION).distinct(), FACT_PARTITION, "left_semi")
+        checks |= {"null_value": F.count_if(any_null(star.COLUMNS[table])), "duplicate_grain": duplicates(*star.FACT_GRAIN)}
+        marked = _marked(rows, stored, star.FACT_GRAIN, "_stored")
+        checks["stored_slot"] = F.count_if("_stored")
+        for dimension in star.NATURAL_KEYS:
+            key = star.ID_COLUMNS[dimension]
+            marked = _marked(marked, wh.table(dimension), [key], f"_{dimension}")
+            checks[f"unknown_{key}"] = F.count_if(~F.col(f"_{dimension}"))
     else:
         keys = star.NATURAL_KEYS[table]
-        checks.append(F.count_if(any_null(keys)).alias("null_key"))
-        checks.append((F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("duplicate_key"))
+        marked = _marked(_marked(rows, wh.table(table), keys, "_stored"), wh.table(table), [id_col], "_taken")
+        checks |= {
+            "null_key": F.count_if(any_null(keys)), "duplicate_key": duplicates(*keys),
+            "stored_key": F.count_if("_stored"), "stored_id": F.count_if("_taken"),
+        }
         if table == "estacion":
-            checks.append(F.count_if(~star.fits_limits(F.col("linea_subte"), F.col("nombre_estacion"))).alias("too_long"))
-    checks.append((F.count(F.lit(1)) - F.count_distinct(id_col)).alias("duplicate_id"))
-    found = rows.agg(*checks).first().asDict()
-    bad = {k: v for k, v in found.items() if v}
+            checks["too_long"] = F.count_if(~star.fits_limits(F.col("linea_subte"), F.col("nombre_estacion")))
+    found = marked.agg(*(check.alias(name) for name, check in checks.items())).first().asDict()
+    bad = {name: count for name, count in found.items() if count}
     if bad:
         raise ConstraintViolation(f"refusing to append to {table}: {bad}")
 
@@ -143,7 +161,7 @@ def load_incremental(wh: Warehouse, clean: DataFrame, staging: str, stop_after:
     new_rows: dict[str, DataFrame] = {}
     for table, derive in steps:
         rows = materialize(derive(), join_path(staging, f"new_{table}"))
-        _refuse_if(rows, table)
+        check_new_rows(wh, table, rows)
         wh.append(table, rows)
         new_rows[table] = rows
         if stop_after == table:
@@ -158,7 +176,7 @@ def load_incremental(wh: Warehouse, clean: DataFrame, staging: str, stop_after:
     fresh = star.assign_fact_ids(star.new_facts(resolved, stored_for_batch), registros)
     named = fresh.withColumnsRenamed({"linea": "linea_subte", "estacion": "nombre_estacion"})
     facts = materialize(named.select(*star.FACT_OUTPUT_COLUMNS), join_path(staging, "new_registros"))
-    _refuse_if(facts, "registros")
+    check_new_rows(wh, "registros", facts)
     if stop_after == "registros_part":
         first_half = facts.filter(F.col("id_tiempo") % 2 == 0)
         wh.append("registros", first_half)

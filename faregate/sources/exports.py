@@ -23,13 +23,11 @@ file, so Spark broadcasts it when small and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregate.sources.tables import RAW_COLUMNS
 
-# ';' outside double-quoted text: followed by an even number of quotes.
-_FIELD_SEP = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _BOM = b"\xef\xbb\xbf"
 LAYOUTS = ["NAMED", "PACKED", "PADDED", "ANY"]
 MANIFEST_COLUMNS = ["file_name", "encoding", "layout", "status", "reason", "data_rows"]
@@ -51,8 +49,19 @@ def _decode(content: Column, encoding: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a ';'-separated line; a double-quoted field may hold ';' and counts as one."""
-    return F.split(text, _FIELD_SEP, -1)
+    """Fields of a ';'-separated line; a double-quoted field may hold ';' and counts as one.
+
+    A ';' separates where an even number of quotes follows it. The line is cut at its
+    quotes, so that of the parts every second one holds separators. These become line
+    feeds, which no line contains, and the line is read once however many quotes it has.
+    """
+    parts = F.split(text, '"', -1)
+
+    def marked(first: int) -> Column:
+        return F.array_join(F.transform(parts, lambda part, at: F.when(at % 2 == first, F.replace(part, F.lit(";"), F.lit("\n"))).otherwise(part)), '"')
+
+    quoted = F.split(F.when(F.size(parts) % 2 == 1, marked(0)).otherwise(marked(1)), "\n", -1)
+    return F.when(F.contains(text, F.lit('"')), quoted).otherwise(F.split(text, ";", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -221,26 +230,47 @@ def ingest_manifest(files: DataFrame, rows: DataFrame, skipped: DataFrame) -> Da
     return out.unionByName(skipped.withColumn("data_rows", F.lit(0).cast("bigint")))
 
 
-def split_file_lines(files: DataFrame) -> DataFrame:
-    """``(file_name, line_no, content)`` rows from binary-file rows (``path``, ``content``).
+def line_rows(files: DataFrame) -> DataFrame:
+    """Lines as Spark's text source reads them, with the file and the part of it they come from.
+
+    ``files`` is a batch or streaming read of text files with ``TEXT_OPTIONS``. A part is what one
+    task reads of a file.
+    """
+    part = {name: F.col(f"_metadata.{name}") for name in ("file_path", "file_name", "file_size", "file_block_start")}
+    part["file_name"] = F.url_decode(F.replace(part["file_name"], F.lit("+"), F.lit("%2B")))  # blanks come as %20
+    return files.select(*(column.alias(name) for name, column in part.items()), F.col("value").cast("binary").alias("content"))
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """``(file_name, line_no, content)`` from ``line_rows`` with ``place``, which grows within every part of a file.
 
-    Each file is split on line feeds in the JVM; a Latin-1 view maps bytes to
-    characters one to one, so the bytes of each line are recovered exactly.
-    Works on a batch or a streaming binary-file source alike.
+    Only the parts are counted and summed up, one row each; lines are not shuffled or
+    sorted. The text source drops a byte-order mark at the start of a file; where the
+    file's size shows that it did, the first line gets it back.
     """
-    as_text = F.decode(F.col("content"), "ISO-8859-1")
-    exploded = files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.posexplode(F.split(as_text, "\n", -1)).alias("pos", "line"),
-        F.size(F.split(as_text, "\n", -1)).alias("_n"),
+    part = ["file_path", "file_block_start"]
+    in_file = Window.partitionBy("file_path")
+    earlier = in_file.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*part, "file_size").agg(
+        F.min("place").alias("first"), F.count("*").alias("lines"), F.sum(F.octet_length("content") + 1).alias("bytes")
     )
-    # A final line feed ends the last line rather than starting an empty one.
-    kept = exploded.filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")))
-    return kept.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), F.encode(F.col("line"), "ISO-8859-1").alias("content")
+    counted = parts.select(
+        *part, "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"),
+        (F.col("file_size") - F.sum("bytes").over(in_file) >= len(_BOM) - 1).alias("marked"),
     )
+    line_no = (F.col("place") - F.col("first") + F.col("before") + 1).cast("int")
+    content = F.when((line_no == 1) & F.col("marked"), F.concat(F.lit(bytearray(_BOM)), "content")).otherwise(F.col("content"))
+    return rows.join(counted, part).select("file_name", line_no.alias("line_no"), content.alias("content"))
+
 
+#: Lines end at line feeds alone; a carriage return before one belongs to the line.
+TEXT_OPTIONS = {"lineSep": "\n"}
 
-def lines_from_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read a folder of export files (not recursive) as ``(file_name, line_no, content)`` rows."""
-    return split_file_lines(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
+
+def lines_from_files(spark: SparkSession, folder: str | list[str], pattern: str = "*") -> DataFrame:
+    """Read a folder (not its sub-folders), or the files named, as ``(file_name, line_no, content)`` rows.
+
+    Large files are read in parts by several tasks.
+    """
+    files = spark.read.options(**TEXT_OPTIONS).option("pathGlobFilter", pattern).text(folder)
+    return number_lines(line_rows(files).withColumn("place", F.monotonically_increasing_id()))

@@ -1,7 +1,7 @@
 """Continuous ingest of export files landing in a folder.
 
-The binary-file streaming source lists the landing folder and hands each new
-file to exactly one micro-batch; the list of files already taken is kept in
+The text streaming source lists the landing folder and hands each new file to
+exactly one micro-batch, read in parts by several tasks if it is large; the list of files already taken is kept in
 the checkpoint, so a stopped job resumes with the files that landed since.
 Each micro-batch runs the batch ingest rules on its files: split into lines,
 one manifest row per file (encoding, layout, status, reason), data rows of
@@ -21,26 +21,25 @@ from faregate.streaming import changelog
 from faregate.workspace import join_path, materialize
 
 _ROW_SCHEMA = ", ".join([*(f"{c} STRING" for c in exports.ROW_COLUMNS[:-1]), "line_no INT"])
-# The binary-file source's fixed columns; a streaming source must be given them.
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _MANIFEST_SCHEMA = (
     "file_name STRING, encoding STRING, layout STRING, status STRING, reason STRING, data_rows BIGINT"
 )
 
 
 def read_export_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Whole export files (``path``, ``content``, ...) as they land in ``landing`` (sub-folders included)."""
-    return spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(landing)
+    """Lines of export files as they land in ``landing`` (sub-folders included), see ``exports.line_rows``."""
+    return exports.line_rows(spark.readStream.options(**exports.TEXT_OPTIONS).text(landing))
 
 
-def ingest_batch(files: DataFrame, output: str, batch_id: int) -> None:
+def ingest_batch(rows: DataFrame, output: str, batch_id: int) -> None:
     """Ingest one micro-batch of whole files into ``output``'s rows, manifest and rejected folders."""
     staging = join_path(output, "_staging", f"{changelog.BATCH_COLUMN}={batch_id}")
-    lines = materialize(exports.split_file_lines(files.select("path", "content")), join_path(staging, "lines"))
+    placed = materialize(rows.withColumn("place", F.monotonically_increasing_id()), join_path(staging, "read"))
+    lines = materialize(exports.number_lines(placed), join_path(staging, "lines"))
     checked = materialize(exports.manifest(lines), join_path(staging, "files"))
     rows = exports.data_rows(lines, checked)
     changelog.write_batch(rows, join_path(output, "rows"), batch_id)
-    written = changelog.read_batches(files.sparkSession, join_path(output, "rows"), _ROW_SCHEMA).filter(
+    written = changelog.read_batches(lines.sparkSession, join_path(output, "rows"), _ROW_SCHEMA).filter(
         F.col(changelog.BATCH_COLUMN) == batch_id
     )
     final = exports.ingest_manifest(checked, written, exports.skipped_files(lines))
@@ -49,10 +48,10 @@ def ingest_batch(files: DataFrame, output: str, batch_id: int) -> None:
     changelog.write_batch(lines.join(rejected, "file_name", "left_semi"), join_path(output, "rejected"), batch_id)
 
 
-def start_export_ingest(files: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream over a binary-file stream of export files."""
+def start_export_ingest(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the ingest stream over the lines of export files."""
     writer = (
-        files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
             lambda batch, batch_id: ingest_batch(batch, output, batch_id)
         )
     )

@@ -39,9 +39,11 @@ def read_raw_stream(spark: SparkSession, landing: str, schema: str = RAW_STREAM_
 
 
 def running_sums(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Streaming sums of the four counts per group key; NULL-key rows are dropped as in the batch step."""
-    prepared = prepare_raw(raw, aliases).dropna(subset=GROUP_KEYS)
-    return prepared.groupBy(*GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    """Streaming sums of the four counts per group key.
+
+    Groups without a key are kept, so that their counts are checked too; ``current_rollup`` leaves them out.
+    """
+    return prepare_raw(raw, aliases).groupBy(*GROUP_KEYS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
 
 
 def start_station_slot_rollup(
@@ -70,6 +72,6 @@ def start_station_slot_rollup(
 def current_rollup(spark: SparkSession, output: str) -> DataFrame:
     """The roll-up as of the last published micro-batch, typed like the batch normalise step."""
     versions = changelog.read_batches(spark, join_path(output, "changes"), _STATE_SCHEMA)
-    newest = changelog.latest(versions, GROUP_KEYS, COUNT_COLUMNS)
+    newest = changelog.latest(versions.dropna(subset=GROUP_KEYS), GROUP_KEYS, COUNT_COLUMNS)
     sums = newest.select(*GROUP_KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS])
     return type_keys(sums).select(*NORMALIZED_COLUMNS)

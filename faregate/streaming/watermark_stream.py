@@ -44,7 +44,7 @@ def event_time(fecha_text: str = "FECHA", desde_text: str = "DESDE") -> Column:
     return F.when(fecha.isNotNull() & desde.isNotNull(), F.timestamp_seconds(seconds))
 
 
-def _wall_clock(instant: Column) -> Column:
+def wall_clock(instant: Column) -> Column:
     """An instant built by ``event_time`` back as a TIMESTAMP_NTZ of the data's own date and time."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return epoch + F.make_dt_interval(secs=F.unix_seconds(instant))
@@ -64,8 +64,8 @@ def windowed_totals(timed: DataFrame, window: str, lateness: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("pax_total"), F.lit(0)).cast("bigint").alias("pax_total")
     )
     return grouped.select(
-        _wall_clock(F.col("w.start")).alias("window_start"),
-        _wall_clock(F.col("w.end")).alias("window_end"),
+        wall_clock(F.col("w.start")).alias("window_start"),
+        wall_clock(F.col("w.end")).alias("window_end"),
         "linea",
         "rows",
         "pax_total",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from faregate.functions.counts import count_value_or_null, is_invalid_count, is_missing_marker
 from faregate.functions.text import fold_accents, standardize_station
 from faregate.functions.timeparse import parse_slot_time
-from faregate.operators.normalize import normalize_turnstile_counts
+from faregate.operators.clean import clean_station_slots
+from faregate.operators.normalize import latest_delivery_rollup, normalize_turnstile_counts, rollup_parsed_keys
 from faregate.operators.quality import duplicate_deliveries, invalid_count_values
 from faregate.sources.exports import data_rows, manifest
 from faregate.sources.sinks import read_csv_stage, write_csv_stage
@@ -27,6 +28,11 @@ def test_count_texts(spark):
     assert _each(spark, is_invalid_count, texts) == [False] * 4 + [True] * 5 + [False] * 4
 
 
+def test_count_texts_may_have_outer_blanks(spark):
+    texts = [" 1234 ", " 1.234 ", "12,0 ", "\t-3", "\u00a01.000\u00a0", "1 234", " 1,5 "]
+    assert _each(spark, count_value_or_null, texts) == [1234, 1234, 12, -3, 1000, None, None]
+
+
 def _raw(spark, rows):
     schema = ", ".join(f"{name} string" for name in [*RAW_COLUMNS, "source_file"])
     return spark.createDataFrame(rows, schema)
@@ -48,6 +54,23 @@ def test_a_bad_count_stops_the_job_even_in_a_row_without_a_key(spark):
         assert normalize_turnstile_counts(_raw(spark, [good, tuple(row)]), _aliases(spark)).count() == 1
 
 
+@pytest.mark.parametrize("change", [{1: "02:00:00"}, {0: None}, {0: "31/02/2024"}, {5: " "}])
+def test_a_bad_count_stops_every_roll_up_even_in_a_row_that_it_drops(spark, change):
+    good = ["01/02/2024", "08:00:00", "08:15:00", "LineaA", "M1", "peru", "1", "2", "3", "6", "a.csv"]
+    row = [change.get(i, value) for i, value in enumerate(good)]
+    received = F.lit("2024-03-01 00:00:00").cast("timestamp_ntz")
+    jobs = [
+        lambda raw: clean_station_slots(normalize_turnstile_counts(raw, _aliases(spark))),
+        lambda raw: rollup_parsed_keys(raw, _aliases(spark)),
+        lambda raw: latest_delivery_rollup(raw.withColumn("received_at", received), _aliases(spark)),
+    ]
+    for job in jobs:
+        assert len(job(_raw(spark, [tuple(good), tuple(row)])).select("pax_pagos").collect()) >= 1
+        bad = row[:6] + ["abc"] + row[7:]
+        with pytest.raises(Exception, match="pax_pagos: 'abc'"):
+            job(_raw(spark, [tuple(good), tuple(bad)])).collect()
+
+
 def test_invalid_counts_are_listed_with_their_first_file(spark):
     row = ("01/02/2024", "08:00:00", "08:15:00", "LineaA", "M1", "peru", "NA", "99999999999999999999", "3", "1,5")
     found = invalid_count_values(_raw(spark, [(*row, "b.csv"), (*row, "a.csv")])).collect()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from faregate.plans.ingest_jobs import NoExportFiles, ingest_exports
+from faregate.plans.ingest_jobs import NoExportFiles, ingest_exports, ingest_file_counts, ingest_rejected_files
 from faregate.sources import exports
 
 H = "FECHA;DESDE;HASTA;LINEA;MOLINETE;ESTACION;pax_pagos;pax_pases_pagos;pax_franq;pax_TOTAL"
@@ -124,3 +125,54 @@ def test_rejected_lines_are_whole_files_with_reason(lines, result):
         for i, body in enumerate(FILES[name])
     )
     assert got == want
+
+
+def test_fields_split_at_semicolons_outside_quotes_however_many_there_are(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice('ab;;""') for _ in range(rng.randrange(14))) for _ in range(400)]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", exports.split_fields(F.col("text")).alias("fields")).collect()
+    for text, fields in got:  # a ';' separates if an even number of quotes follows it
+        cuts = [i for i, c in enumerate(text) if c == ";" and text.count('"', i) % 2 == 0]
+        assert fields == [text[a + 1 : b] for a, b in zip([-1, *cuts], [*cuts, len(text)])], text
+
+
+def test_a_line_of_quotes_leaves_the_other_files_alone(spark, tmp_path):
+    # Made-up damaged lines: many quotes, as an odd and as an even number of them.
+    quotes = [b";" + b'"' * 100_000, b'x;"' + b'";"' * 50_000]
+    files = {"good.csv": FILES["standard.csv"], "even.csv": [H.encode(), quotes[0]], "odd.csv": [H.encode(), quotes[1]], "header.csv": [quotes[0]]}
+    rows = [(name, i + 1, bytearray(c)) for name, body in files.items() for i, c in enumerate(body)]
+    result = ingest_exports(spark.createDataFrame(rows, "file_name string, line_no int, content binary"), str(tmp_path))
+    status = {r.file_name: (r.status, r.reason, r.data_rows) for r in result.manifest.collect()}
+    assert status["good.csv"] == ("loaded", None, 3)
+    assert status["even.csv"] == ("loaded", None, 1)
+    assert status["odd.csv"][0] in ("loaded", "rejected")
+    assert status["header.csv"] == ("rejected", "no layout", 0)
+
+
+def test_lines_keep_their_numbers_in_files_of_several_parts(spark, tmp_path):
+    rng = random.Random(9)
+    bodies = {
+        f"día {i}.csv": mark + b"\n".join(bytes(rng.choices(b"ab;\r\xf1\x00 ", k=rng.randrange(30))) for _ in range(lines)) + end
+        for i, (mark, lines, end) in enumerate([(b"", 400, b"\n"), (b"\xef\xbb\xbf", 400, b""), (b"\xef\xbb\xbf", 3, b"\n"), (b"", 90, b"x"), (b"", 1, b"")])
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        read = exports.lines_from_files(spark, str(tmp_path))
+        parts = exports.line_rows(spark.read.text(str(tmp_path))).select("file_name", "file_block_start").distinct().count()
+        got = sorted((r.file_name, r.line_no, bytes(r.content)) for r in read.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [(n, i + 1, line) for n, body in bodies.items() for i, line in enumerate(body.removesuffix(b"\n").split(b"\n")) if body]
+    assert parts > len(bodies)
+    assert got == sorted(want)
+
+
+def test_file_counts_leave_out_files_that_are_no_exports(spark, lines, tmp_path):
+    lines.write.parquet(str(tmp_path / "export_lines.parquet"))
+    assert [tuple(r) for r in ingest_file_counts(spark, str(tmp_path)).collect()] == [(12, 8, 3, 22)]
+    rejected = {r.file_name: (r.reason, r.header, r.lines) for r in ingest_rejected_files(spark, str(tmp_path)).collect()}
+    assert rejected == {
+        "narrow.csv": ("too few fields", '"FECHA;DESDE"', 2), "lower.csv": ("no layout", H.lower(), 4), "ragged.csv": ("line wider than header", H, 4)
+    }

@@ -13,7 +13,7 @@ from faregate.plans.ingest_jobs import ingest_exports
 from faregate.plans.warehouse import Warehouse, appended_facts, load_incremental
 from faregate.sources import exports
 from faregate.sources.tables import RAW_COLUMNS
-from faregate.streaming import exports_stream, rollup_stream, warehouse_stream, watermark_stream
+from faregate.streaming import exports_stream, late_rows, rollup_stream, warehouse_stream, watermark_stream
 
 RAW_ORDER = ["source_file", "received_at", *RAW_COLUMNS]
 
@@ -76,12 +76,58 @@ def test_warehouse_stream_equals_one_load_per_delivery_in_arrival_order(spark, s
         warehouse_stream.start_warehouse_load(
             stream, aliases, wh, os.path.join(scratch, "staging"), os.path.join(scratch, "ckpt")
         ).awaitTermination()
+        warehouse_stream.load_arrived(wh, aliases, os.path.join(scratch, "staging"), all_complete=round_rows is d3)
     got = appended_facts(wh).drop("id_registro", "id_tiempo", "id_turno", "id_estacion")
     assert _same(got, want)
     assert got.filter(F.col("nombre_estacion") == "Callao.D").first().pax_total == 13
     assert wh.table("registros").select("id_registro").distinct().count() == 4
 
 
+def test_a_delivery_in_parts_is_loaded_as_one(spark, scratch):
+    aliases = aliases_frame(spark)
+    # Made-up deliveries: two turnstiles of one slot land in different files and runs, and so does the next delivery.
+    first, second = dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 2)
+    slot = "05/01/2024;08:00:00;08:15:00;LineaD;{};Callao;{};0;0;{}"
+    runs = [
+        [_deliveries(spark, slot.format("T1", 10, 10), first, "d1.csv"), _deliveries(spark, slot.format("T2", 5, 5), first, "d1.csv")],
+        [_deliveries(spark, slot.format("T3", 1, 1), first, "d1.csv"), _deliveries(spark, slot.format("T1", 90, 90), second, "d2.csv")],
+        [_deliveries(spark, "06/01/2024;08:00:00;08:15:00;LineaD;T1;Callao;7;0;0;7", second, "d2.csv")],
+        [],
+    ]
+    landing, staging = os.path.join(scratch, "landing"), os.path.join(scratch, "staging")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.setup()
+    stored = []
+    for number, parts in enumerate(runs, 1):
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(rollup_stream.RAW_STREAM_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        warehouse_stream.start_warehouse_load(stream, aliases, wh, staging, os.path.join(scratch, "ckpt")).awaitTermination()
+        warehouse_stream.load_arrived(wh, aliases, staging, all_complete=number == len(runs))
+        stored.append(sorted((r.fecha.day, r.pax_total) for r in appended_facts(wh).collect()))
+    assert stored == [[], [(5, 16)], [(5, 16)], [(5, 16), (6, 7)]]
+
+
+def test_late_rows_do_not_depend_on_how_deliveries_are_spread(spark, scratch):
+    row = "{};08:00:00;08:15:00; lineaa;T1;Peru;1;0;0;{}"
+    days = lambda *texts: "\n".join(row.format(text, 10) for text in texts)
+    # Made-up deliveries, the last with two rows and a row without a line that are over 40 days late.
+    texts = [days("01/03/2024", "20/03/2024"), days("09/02/2024", "31/12/2023"), days("08/02/2024", "08/02/2024", "09/02/2024", "x")]
+    late = _deliveries(spark, days("01/01/2024"), dt.datetime(2024, 4, 3), "c.csv").withColumn("LINEA", F.lit(None).cast("string"))
+    parts = [_deliveries(spark, text, dt.datetime(2024, 4, i), "x.csv") for i, text in enumerate(texts, 1)] + [late]
+    want = [(dt.date(2023, 12, 31), "LINEAA", 1), (dt.date(2024, 1, 1), None, 1), (dt.date(2024, 2, 8), "LINEAA", 2)]
+    for name, order, files in (("all", [0, 1, 2, 3], 10), ("backwards", [3, 2, 1, 0], 1)):
+        landing, out, ckpt = (os.path.join(scratch, name, d) for d in ("landing", "out", "ckpt"))
+        for i in order:
+            parts[i].coalesce(1).write.mode("append").parquet(landing)
+            if files == 1:  # stop and start again after every file
+                late_rows.start_late_row_counts(rollup_stream.read_raw_stream(spark, landing), out, ckpt).awaitTermination()
+        late_rows.start_late_row_counts(rollup_stream.read_raw_stream(spark, landing), out, ckpt).awaitTermination()
+        got = late_rows.dropped_rows(spark, out).collect()
+        assert sorted((r.window_start.date(), r.linea, r.dropped_rows) for r in got) == want
+        assert all(r.window_end - r.window_start == dt.timedelta(days=1) for r in got)
+
+
 def test_watermark_drops_rows_for_closed_windows(spark, scratch):
     aliases = aliases_frame(spark)
     on_time = "\n".join(f"{d:02d}/01/2024;08:00:00;08:15:00;LineaA;T1;Peru;1;0;0;10" for d in range(1, 21))
