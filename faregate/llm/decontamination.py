@@ -98,6 +98,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; the others stay unchanged."""
-    hit = contamination(docs, benchmark, window).where("contaminated").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti")
+    """``docs`` without the documents that hold a benchmark window; the others stay unchanged.
+
+    Documents are told apart by doc_id and text, so those without a doc_id are judged one by one too.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    hit = contamination(docs.select(key.alias("doc_id"), "text"), benchmark, window).where("contaminated")
+    return docs.join(hit.select(F.col("doc_id").alias("_hit")).distinct(), key == F.col("_hit"), "left_anti")

@@ -119,7 +119,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, spec: CollisionSearc
 
     Both tables have ``vec_id`` and ``embedding`` (array of numbers). A query does
     not find its own vec_id. Scores are in double precision over the vectors as
-    given; ties go to the smaller vec_id. Vectors that are null, all zero, of
+    given; ties go to the smaller vec_id. A query stored twice is answered twice. Vectors that are null, all zero, of
     another length than most, or hold a null, infinite or undefined component take
     no part. Repeated vec_ids are separate vectors. Other columns are ignored.
 
@@ -132,10 +132,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, spec: CollisionSearc
     sound = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     usable = lambda table: table.select("vec_id", whole.alias("v")).where(sound).withColumn("norm", norm).where("norm > 0")
-    data, asked = usable(vectors), usable(queries)
+    data, asked = usable(vectors), usable(queries).withColumn("row", F.monotonically_increasing_id())
     sizes = data.groupBy(F.size("v").alias("length")).agg(F.count("*").alias("n"), F.max("norm").alias("longest")).collect()
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    schema = f"query_id {kind}, vec_id {kind}, score double"
+    schema = f"row bigint, query_id {kind}, vec_id {kind}, score double"
     if not sizes:
         return data.sparkSession.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
     length, count, longest = max(sizes, key=lambda row: (row["n"], row["length"]))
@@ -145,7 +145,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, spec: CollisionSearc
     each = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
     part = lambda number, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(number)).cast("int")
     indexed = data.where(F.size("v") == length).select("vec_id", "v", part(shards, 1).alias("shard"), each(blocks).alias("block"))
-    visiting = asked.select("vec_id", "v", part(blocks, 2).alias("block"), each(shards).alias("shard"))
+    visiting = asked.select("row", "vec_id", "v", part(blocks, 2).alias("block"), each(shards).alias("shard"))
 
     def matrix(table: pa.Table) -> np.ndarray:
         return table.column("v").combine_chunks().flatten().to_numpy().reshape(-1, length)
@@ -156,17 +156,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, spec: CollisionSearc
             stored = stored.sort_by("vec_id")
             ids = stored.column("vec_id").to_numpy()
             index = SortedProjections(matrix(stored), longest, spec)
-            for query_id, query in zip(wanted.column("vec_id").to_numpy(), matrix(wanted), strict=True):
+            for row, query_id, query in zip(wanted.column("row").to_numpy(), wanted.column("vec_id").to_numpy(), matrix(wanted), strict=True):
                 at = int(np.searchsorted(ids, query_id))
                 places, scores = index.search(query, at if at < len(ids) and ids[at] == query_id else -1)
                 best = np.lexsort((ids[places], -scores))
                 best = best[ids[places[best]] != query_id][: spec.neighbours]
-                found.append((np.full(len(best), query_id), ids[places[best]], scores[best]))
-        columns = [np.concatenate(column) for column in zip(*found, strict=True)] if found else [[], [], []]
-        types = [stored.schema.field("vec_id").type] * 2 + [pa.float64()]
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["query_id", "vec_id", "score"])
+                found.append((np.full(len(best), row), np.full(len(best), query_id), ids[places[best]], scores[best]))
+        columns = [np.concatenate(column) for column in zip(*found, strict=True)] if found else [[], [], [], []]
+        types = [pa.int64()] + [stored.schema.field("vec_id").type] * 2 + [pa.float64()]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["row", "query_id", "vec_id", "score"])
 
     keys = ["shard", "block"]
     near = indexed.groupBy(*keys).cogroup(visiting.groupBy(*keys)).applyInArrow(search, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= spec.neighbours).select("query_id", "rank", "vec_id", "score")

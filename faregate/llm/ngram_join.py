@@ -159,7 +159,8 @@ def jaccard_join(docs: DataFrame, spec: JaccardJoin | None = None) -> DataFrame:
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = materialize(
-        dealt.groupBy("component", "left", "right").applyInArrow(
+        # Without this, rows stay dealt by component alone and a large one is compared in a single task.
+        dealt.repartition("component", "left", "right").groupBy("component", "left", "right").applyInArrow(
             lambda group: _linked(group, spec), f"rep {kind}, root {kind}, links bigint"
         ),
         join_path(folder, "found"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,21 @@ def _encoder(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+#: Runs of white space beyond this size are encoded on their own, as the pattern's search gives up at a million.
+_LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+def _token_count(encoder, text: str) -> int:
+    """Tokens of a text. The pattern leaves the last of several blanks to the word behind them."""
+    count, at = 0, 0
+    for run in _LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        count += len(encoder.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+        count += len(encoder._encode_single_piece(text[run.start() : end]))
+        at = end
+    return count + len(encoder.encode_to_numpy(text[at:], disallowed_special=()))
+
+
 def token_lengths(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """``n_tokens`` of every text, in no order; a null text has none.
 
@@ -33,7 +49,7 @@ def token_lengths(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
         for batch in batches:
-            counts = [len(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())) for text in batch.column(0)]
+            counts = [_token_count(encoder, text.as_py() or "") for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], ["n_tokens"])
 
     return docs.select("text").mapInArrow(lengths, "n_tokens bigint")

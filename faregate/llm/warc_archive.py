@@ -55,7 +55,7 @@ def warc_record(captured: Column) -> Column:
     is_revisit = F.col("refers_to").isNotNull()
     block = F.concat(http, F.when(is_revisit, F.lit("")).otherwise(F.col("payload")))
     target = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", "%0A")
-    name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     fields = [
         ("WARC-Type", F.when(is_revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         ("WARC-Record-ID", name(F.col("page_id"))),
@@ -73,15 +73,15 @@ def warc_record(captured: Column) -> Column:
 def write_archives(pages: DataFrame, folder: str | None = None, archive_bytes: int = 32_000_000) -> str:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``) and return the archives' folder.
 
-    A null html is an empty payload, a null url an empty target. page_id must not
-    be null; repeated rows give repeated records; other columns are ignored. Pages
-    carry no capture time: ids count captures, and each is dated one second after
-    the one before, from 2024 on.
+    A null html is an empty payload, a null url an empty target. A record without a
+    page_id is a response that no other refers to. Repeated rows give repeated records;
+    other columns are ignored. Pages carry no capture time: ids count captures, and each is
+    dated one second after the one before, from 2024 on and from the start again after 2**31.
     """
     folder = folder or new_run_folder(pages.sparkSession, "warc")
     archives = join_path(folder, "archives")
     size = pages.agg(F.avg(F.coalesce(F.octet_length("html"), F.lit(0)) + 600)).first()[0] or 1
-    captured = F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id"))
+    captured = F.timestamp_seconds(F.lit(1_704_067_200) + F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1 << 31)))
     records = with_revisits(pages, folder).select(warc_record(captured).alias("value"))
     per_archive = max(1, int(archive_bytes / size))
     records.write.option("lineSep", END + END).option("maxRecordsPerFile", per_archive).text(archives)
@@ -148,7 +148,8 @@ CAPTURE_SCHEMA = ", ".join(f"{name} {'bigint' if kind == pa.int64() else 'string
 
 
 def _page(name: str | None) -> int | None:
-    return int(re.fullmatch(r"<urn:page:(-?\d+)>", name)[1]) if name else None
+    number = re.fullmatch(r"<urn:page:(-?\d*)>", name)[1] if name else ""
+    return int(number) if number else None
 
 
 def _capture(run: str, offset: int, fields: dict[str, str], block: memoryview) -> dict:
@@ -172,7 +173,7 @@ def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     runs: dict[str, list[tuple]] = {}
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            runs.setdefault(row[0], []).append((row[1:4], row))
+            runs.setdefault(row[0], []).append(((*row[1:3], row[3] is not None, row[3] or 0), row))
     merged = LoserTree([iter(rows) for rows in runs.values()])
     while block := [row for _, row in islice(merged, 10_000)]:
         columns = [pa.array(values, kind) for values, kind in zip(zip(*block, strict=True), CAPTURES.values(), strict=True)]

@@ -172,3 +172,33 @@ def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     got = [tuple(row) for row in nearest_vectors(table, table.where("vec_id in (0, 4, 5)")).orderBy("query_id", "rank").collect()]
     assert got == [(0, 1, 1, 5.0), (0, 2, 2, 5.0), (0, 3, 3, -9.0)]
     assert nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_long_runs_of_blanks_are_counted_like_others(spark):
+    import tiktoken
+
+    from faregate.llm.token_histogram import _encoder, _token_count
+
+    encoder = _encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert isinstance(encoder, tiktoken.Encoding)
+    blanks = " " * 100_003
+    for text in (f"a{blanks}b", f"{blanks}\n,", blanks, f"x {blanks}", f"\t{blanks}7{blanks}\x1c"):
+        assert _token_count(encoder, text) == len(encoder.encode(text))
+    lengths = token_lengths(spark.createDataFrame([(" " * 1_100_000 + "a",)], "text string")).first()[0]
+    assert lengths == _token_count(encoder, " " * 1_100_000 + "a") > 1
+
+
+def test_archives_take_any_page_id(spark):
+    page = "made-up page " * 20
+    rows = [(2**62, "http://a.b/", page), (None, "http://a.b/", page), (None, "http://a.b/", "x"), (-5, None, page), (2**40, "http://a.b/", None)]
+    got = archive_and_index(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(((r["page_id"], r["record_type"], r["refers_to"]) for r in got), key=str) == sorted(
+        [(2**62, "revisit", -5), (None, "response", None), (None, "response", None), (-5, "response", None), (2**40, "response", None)], key=str
+    )
+
+
+def test_a_repeated_query_finds_all_its_neighbours_each_time(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(1, 40)], "vec_id long, embedding array<double>")
+    query = vectors.where("vec_id = 7")
+    got = [tuple(row)[:3] for row in nearest_vectors(vectors, query.unionByName(query)).collect()]
+    assert sorted(got) == sorted([(7, rank, 40 - rank) for rank in range(1, 21)] * 2)
