@@ -43,3 +43,5 @@ class OpeningHours:
 
 
 DEFAULT_HOURS = OpeningHours()
+#: Every slot of every day.
+ALWAYS = OpeningHours(*[("00:00:00", "23:59:59")] * 3)

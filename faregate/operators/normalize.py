@@ -10,7 +10,7 @@ one task; the second shuffle carries the already reduced groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.counts import COUNT_COLUMNS, RAW_COUNT_COLUMNS, parse_count
@@ -144,6 +144,18 @@ def rollup_parsed_keys(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return rolled.filter(~F.col("_keyless")).drop("_keyless")
 
 
+SLOT = ["fecha", "desde", "hasta", "linea", "estacion"]
+
+
+def _reading_deliveries(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Counts of each turnstile's slot per delivery: rows with the same four counts are copies and count once."""
+    different = type_keys(prepare_raw(raw, aliases)).groupBy(*SLOT, "MOLINETE", "received_at", *COUNT_COLUMNS).agg(F.count("*").alias("copies"))
+    deliveries = different.groupBy(*SLOT, "MOLINETE", "received_at").agg(
+        *[_sum_or_zero(c) for c in COUNT_COLUMNS], F.count("*").alias("counted"), F.sum("copies").alias("copies"), _keyless(SLOT)
+    )
+    return deliveries.filter(~F.col("_keyless")).drop("_keyless")
+
+
 def latest_delivery_rollup(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Station-slot roll-up that counts each turnstile reading once, from its latest delivery.
 
@@ -151,18 +163,32 @@ def latest_delivery_rollup(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     rows with the same four counts are copies and count once; rows that differ are
     summed. ``surplus_rows`` are the slot's raw rows that do not count.
     """
-    slot = ["fecha", "desde", "hasta", "linea", "estacion"]
-    rows = type_keys(prepare_raw(raw, aliases))
-    different = rows.groupBy(*slot, "MOLINETE", "received_at", *COUNT_COLUMNS).agg(F.count("*").alias("copies"))
-    deliveries = different.groupBy(*slot, "MOLINETE", "received_at").agg(
-        *[_sum_or_zero(c) for c in COUNT_COLUMNS], F.count("*").alias("counted"), F.sum("copies").alias("copies")
-    )
     latest = F.max(F.struct("received_at", *COUNT_COLUMNS, "counted")).alias("latest")
-    readings = deliveries.groupBy(*slot, "MOLINETE").agg(latest, F.sum("copies").alias("copies"))
-    slots = readings.groupBy(*slot).agg(
+    readings = _reading_deliveries(raw, aliases).groupBy(*SLOT, "MOLINETE").agg(latest, F.sum("copies").alias("copies"))
+    return readings.groupBy(*SLOT).agg(
         *[F.sum(f"latest.{c}").alias(c) for c in COUNT_COLUMNS],
         F.count("*").alias("readings"),
         (F.sum("copies") - F.sum("latest.counted")).alias("surplus_rows"),
-        _keyless(slot),
     )
-    return slots.filter(~F.col("_keyless")).drop("_keyless")
+
+
+def station_slot_history(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every state of ``latest_delivery_rollup`` over time: a row per slot and delivery that changed its sums.
+
+    A delivery adds to a slot what its readings differ from those they replace, so
+    running sums of these differences are the states. Windows hold the deliveries
+    of one slot, which grow with re-deliveries, not with turnstiles or days.
+    """
+    by_reading = Window.partitionBy(*SLOT, "MOLINETE").orderBy("received_at")
+    differences = [(F.col(c) - F.coalesce(F.lag(c).over(by_reading), F.lit(0))).alias(c) for c in COUNT_COLUMNS]
+    moved = _reading_deliveries(raw, aliases).select(*SLOT, "received_at", *differences)
+    steps = moved.groupBy(*SLOT, "received_at").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    by_slot = Window.partitionBy(*SLOT).orderBy("received_at")
+    changed = F.row_number().over(by_slot) == 1
+    for c in COUNT_COLUMNS:
+        changed = changed | (F.col(c) != 0)
+    states = steps.withColumn("_changed", changed).filter("_changed")
+    return states.select(
+        *SLOT, F.col("received_at").alias("valid_from"), F.lead("received_at").over(by_slot).alias("valid_to"),
+        F.row_number().over(by_slot).alias("version"), *[F.sum(c).over(by_slot).cast("bigint").alias(c) for c in COUNT_COLUMNS],
+    )

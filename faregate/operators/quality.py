@@ -14,7 +14,7 @@ from faregate.functions.counts import (
 from faregate.functions.predicates import any_null
 from faregate.functions.schedule import DEFAULT_HOURS, OpeningHours
 from faregate.functions.text import fold_name, fold_station, standardize_line, standardize_station
-from faregate.functions.timeparse import parse_day_first_date, parse_slot_time
+from faregate.functions.timeparse import day_type, parse_day_first_date, parse_slot_time
 from faregate.operators.normalize import apply_aliases, parsed_counts, with_station_names
 
 from faregate.sources.tables import RAW_COLUMNS
@@ -253,6 +253,30 @@ def turnstile_fault_periods(readings: DataFrame, aliases: DataFrame, hours: Open
     return days.drop("run")
 
 
+def estimate_uncounted_riders(readings: DataFrame, aliases: DataFrame, hours: OpeningHours = DEFAULT_HOURS) -> DataFrame:
+    """Riders per station and month, with an estimate of those that idle turnstiles failed to count.
+
+    An idle day adds what the turnstile usually counts on that kind of day: its mean over
+    the service days on which it worked. Where it never worked on such a day, the day
+    stays without an estimate.
+    """
+    per_turnstile, per_station = _turnstile_days(readings, aliases, hours)
+    station = ["linea", "estacion"]
+    served = F.col("station_total") > 0
+    days = per_turnstile.join(per_station, [*station, "fecha"]).withColumns(
+        {"kind": day_type(F.col("fecha")), "idle": served & (F.col("turnstile_total") == 0)}
+    )
+    usual = days.filter(served & ~F.col("idle")).groupBy("MOLINETE", *station, "kind").agg(F.avg("turnstile_total").alias("usual"))
+    months = days.join(usual, ["MOLINETE", *station, "kind"], "left").groupBy(*station, F.trunc("fecha", "month").alias("month"))
+    sums = months.agg(
+        F.sum("turnstile_total").cast("bigint").alias("counted"),
+        F.count_if("idle").alias("idle_days"),
+        F.count_if(F.col("idle") & F.col("usual").isNull()).alias("unestimated_days"),
+        F.coalesce(F.sum(F.when(F.col("idle"), F.col("usual"))), F.lit(0.0)).alias("uncounted"),
+    )
+    return sums.withColumn("corrected", F.col("counted") + F.col("uncounted"))
+
+
 def idle_turnstiles(raw: DataFrame, aliases: DataFrame, hours: OpeningHours = DEFAULT_HOURS) -> DataFrame:
     """Turnstiles counting no riders in opening hours on a day their station counted some."""
     per_turnstile, per_station = _turnstile_days(raw, aliases, hours)

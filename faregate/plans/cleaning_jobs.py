@@ -130,6 +130,11 @@ def latest_delivery_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.latest_delivery_rollup(raw_rows(spark, folder), aliases(spark, folder))
 
 
+def station_slot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that a station slot had, with the time it was valid."""
+    return normalize.station_slot_history(raw_rows(spark, folder), aliases(spark, folder))
+
+
 def invalid_count_values(spark: SparkSession, folder: str) -> DataFrame:
     """Count texts that would stop normalisation; run before it as a gate."""
     return quality.invalid_count_values(raw_rows(spark, folder))

@@ -554,3 +554,83 @@ watermarks AS (
 )
 SELECT CAST(fecha AS TIMESTAMP) AS window_start, fecha + INTERVAL 1 DAY AS window_end, linea, count(*) AS dropped_rows
 FROM timed JOIN watermarks USING (received_at) WHERE slot IS NOT NULL AND fecha + INTERVAL 1 DAY <= watermark GROUP BY ALL"""
+
+# The state of every slot at every delivery that touched it, taken afresh from the latest delivery of each turnstile.
+STATION_SLOT_HISTORY = f"""WITH {RAW_NAMED_CTE.replace("r.source_file,", "r.source_file, r.received_at,")},
+typed AS (
+  SELECT DISTINCT {_date('fecha_raw')} AS fecha, {_time('desde_raw')} AS desde, {_time('hasta_raw')} AS hasta, linea, estacion,
+         src_molinete AS m, received_at AS t, n_pagos, n_pases, n_franq, n_total
+  FROM raw_named
+),
+deliveries AS (
+  SELECT fecha, desde, hasta, linea, estacion, m, t, coalesce(sum(n_pagos), 0) AS a, coalesce(sum(n_pases), 0) AS b,
+         coalesce(sum(n_franq), 0) AS c, coalesce(sum(n_total), 0) AS d
+  FROM typed WHERE fecha IS NOT NULL AND desde IS NOT NULL AND hasta IS NOT NULL AND linea IS NOT NULL AND estacion IS NOT NULL GROUP BY ALL
+),
+moments AS (SELECT DISTINCT fecha, desde, hasta, linea, estacion, t AS moment FROM deliveries),
+current AS (
+  SELECT x.*, m, a, b, c, d FROM moments x JOIN deliveries y USING (fecha, desde, hasta, linea, estacion) WHERE y.t <= x.moment
+  QUALIFY row_number() OVER (PARTITION BY fecha, desde, hasta, linea, estacion, x.moment, m ORDER BY y.t DESC) = 1
+),
+states AS (
+  SELECT fecha, desde, hasta, linea, estacion, moment, sum(a) AS a, sum(b) AS b, sum(c) AS c, sum(d) AS d FROM current GROUP BY ALL
+),
+changes AS (
+  SELECT * FROM states
+  QUALIFY (a, b, c, d) IS DISTINCT FROM lag((a, b, c, d)) OVER (PARTITION BY fecha, desde, hasta, linea, estacion ORDER BY moment)
+)
+SELECT fecha, desde, hasta, linea, estacion, moment AS valid_from, lead(moment) OVER w AS valid_to, CAST(row_number() OVER w AS INT) AS version,
+       CAST(a AS BIGINT) AS pax_pagos, CAST(b AS BIGINT) AS pax_pases_pagos, CAST(c AS BIGINT) AS pax_franq, CAST(d AS BIGINT) AS pax_total
+FROM changes WINDOW w AS (PARTITION BY fecha, desde, hasta, linea, estacion ORDER BY moment)"""
+
+UNCOUNTED_RIDERS = f"""WITH {RAW_NAMED_CTE.replace("turnstile_counts", "turnstile_readings")},
+r AS (SELECT src_molinete AS m, linea, estacion, {_date('fecha_raw')} AS fecha, {_time('desde_raw')} AS desde, coalesce(n_total, 0) AS t FROM raw_named),
+kept AS (SELECT * FROM r WHERE {_IN_HOURS} AND m IS NOT NULL AND linea IS NOT NULL AND estacion IS NOT NULL),
+days AS (
+  SELECT m, linea, estacion, fecha, greatest(isodow(fecha), 5) AS kind, sum(t) AS total, sum(sum(t)) OVER (PARTITION BY linea, estacion, fecha) > 0 AS served
+  FROM kept GROUP BY m, linea, estacion, fecha
+),
+filled AS (
+  SELECT *, served AND total = 0 AS idle,
+         avg(total) FILTER (served AND total <> 0) OVER (PARTITION BY m, linea, estacion, kind) AS usual
+  FROM days
+),
+months AS (
+  SELECT linea, estacion, CAST(date_trunc('month', fecha) AS DATE) AS month, CAST(sum(total) AS BIGINT) AS counted, count(*) FILTER (idle) AS idle_days,
+         count(*) FILTER (idle AND usual IS NULL) AS unestimated_days, coalesce(sum(usual) FILTER (idle), 0) AS uncounted
+  FROM filled GROUP BY ALL
+)
+SELECT *, counted + uncounted AS corrected FROM months"""
+
+MERGED_STATION_FACTS = f"""WITH {LOADED_STAR_CTE},
+names AS (SELECT linea_subte, nombre_estacion FROM w UNION SELECT linea_subte, nombre_estacion FROM wh_estacion),
+folded AS (
+  SELECT n.*, e.id_estacion, regexp_replace(regexp_replace(lower(strip_accents(n.nombre_estacion)), '\\s+', ' ', 'g'), '\\.\\pL$', '') AS folded
+  FROM names n LEFT JOIN wh_estacion e USING (linea_subte, nombre_estacion)
+),
+groups AS (
+  SELECT linea_subte, nombre_estacion AS spelling, first_value(nombre_estacion) OVER g AS kept
+  FROM folded WINDOW g AS (PARTITION BY linea_subte, folded ORDER BY id_estacion NULLS LAST, nombre_estacion)
+  QUALIFY count(*) OVER (PARTITION BY linea_subte, folded) > 1
+)
+SELECT g.linea_subte, g.kept AS nombre_estacion, make_date(anio, mes, dia) AS fecha, desde, hasta, {_W_SUMS}, count(*) AS merged_facts
+FROM w JOIN groups g ON g.linea_subte = w.linea_subte AND g.spelling = w.nombre_estacion GROUP BY ALL"""
+
+LINE_LOAD_FACTORS = f"""WITH {LOADED_STAR_CTE},
+slots AS (SELECT linea_subte, make_date(anio, mes, dia) AS fecha, desde, sum(pax_total) AS riders FROM w GROUP BY ALL),
+dated AS (
+  SELECT s.*, coalesce(
+    (SELECT arg_max(tipo_dia, publicado) FROM holidays h WHERE h.fecha = s.fecha AND h.linea = s.linea_subte),
+    (SELECT arg_max(tipo_dia, publicado) FROM holidays h WHERE h.fecha = s.fecha AND h.linea = 'RED'),
+    CASE isodow(fecha) WHEN 6 THEN 'sabado' WHEN 7 THEN 'domingo' ELSE 'habil' END) AS tipo_dia,
+    (SELECT max(vigente_desde) FROM line_capacity c WHERE c.linea = s.linea_subte AND c.vigente_desde <= s.fecha) AS version
+  FROM slots s
+),
+offered AS (
+  SELECT d.*, CASE WHEN trenes * coches * plazas_coche > 0 THEN CAST(trenes * coches * plazas_coche AS BIGINT) END AS p
+  FROM dated d LEFT JOIN line_capacity c ON c.linea = d.linea_subte AND c.vigente_desde = d.version AND c.tipo_dia = d.tipo_dia AND c.desde = d.desde
+)
+SELECT linea_subte, tipo_dia, desde, count(p) AS days, CAST(coalesce(sum(riders) FILTER (p IS NOT NULL), 0) AS BIGINT) AS pax_total,
+       CAST(coalesce(sum(p), 0) AS BIGINT) AS places, sum(riders) FILTER (p IS NOT NULL) / sum(p) AS load_factor, max(riders / p) AS peak_load_factor,
+       CAST(coalesce(sum(riders) FILTER (p IS NULL), 0) AS BIGINT) AS pax_uncovered
+FROM offered GROUP BY ALL"""

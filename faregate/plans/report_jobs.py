@@ -109,6 +109,11 @@ def idle_turnstiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.idle_turnstiles(raw_rows(spark, folder), aliases(spark, folder))
 
 
+def estimate_uncounted_riders(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly riders per station, corrected for idle turnstiles."""
+    return quality.estimate_uncounted_riders(read_table(spark, folder, "turnstile_readings"), aliases(spark, folder))
+
+
 def turnstile_fault_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which a watched turnstile stood still while its station was busy."""
     return quality.turnstile_fault_periods(read_table(spark, folder, "turnstile_readings"), aliases(spark, folder))

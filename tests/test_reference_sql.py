@@ -10,9 +10,10 @@ import os
 import duckdb
 import pytest
 
-from faregate.plans import cleaning_jobs, pipeline_jobs, reference_sql, report_jobs, warehouse_jobs
+from faregate.plans import cleaning_jobs, pipeline_jobs, reference_sql, report_jobs, upkeep_jobs, warehouse_jobs
 
-TABLES = ["turnstile_counts", "station_aliases", "wh_tiempo", "wh_turno", "wh_estacion", "wh_registros", "export_lines", "station_coordinates"]
+TABLES = ["turnstile_counts", "station_aliases", "wh_tiempo", "wh_turno", "wh_estacion", "wh_registros", "export_lines", "station_coordinates",
+          "turnstile_readings", "holidays", "line_capacity"]
 
 CASES = [
     (cleaning_jobs.normalize_turnstile_counts, reference_sql.NORMALIZED_ROWS),
@@ -69,6 +70,10 @@ CASES = [
     (warehouse_jobs.ridership_over_time, reference_sql.WAREHOUSE_RIDERSHIP_OVER_TIME),
     (warehouse_jobs.station_map_points, reference_sql.WAREHOUSE_STATION_MAP_POINTS),
     (warehouse_jobs.coordinate_issues, reference_sql.COORDINATE_ISSUES),
+    (cleaning_jobs.station_slot_history, reference_sql.STATION_SLOT_HISTORY),
+    (report_jobs.estimate_uncounted_riders, reference_sql.UNCOUNTED_RIDERS),
+    (upkeep_jobs.merge_duplicate_stations, reference_sql.MERGED_STATION_FACTS),
+    (upkeep_jobs.line_load_factor, reference_sql.LINE_LOAD_FACTORS),
 ]
 
 
