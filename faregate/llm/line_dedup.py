@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from faregate.workspace import join_path, materialize, new_run_folder
 
 #: For every so many words of a line, one may be added, left out or replaced in a repeat; shorter lines repeat only if equal.
 NEAR_WORDS = 10
 
-#: Windows of each line that are searched for a near copy.
-WINDOWS = 3
-
-#: Words of a window after its anchor.
-FOLLOWING = 4
+#: Most words of the runs by which near lines are found.
+RUN_WORDS = 4
 
 #: Rows of the table, sent to every task, that marks the lines to fetch: 64 marks in each.
 MARKS = 1 << 18
@@ -36,21 +37,93 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _windows(hashes: Column, windows: int) -> Column:
-    """Windows of a line's hashed words: an anchor and the words after it.
+def _common_words(sizes: np.ndarray, near_words: int) -> np.ndarray:
+    """Consecutive words, at least, that lines of these sizes have in common with any near line that is not longer.
 
-    Anchors are the words whose hashes are smallest, so that near lines have most of
-    them in common wherever words were added or left out.
+    Edits cut the words left unedited into one piece more than there are edits. The
+    fewest are left where a line is just long enough for one edit more.
     """
-    last = F.greatest(F.size(hashes) - FOLLOWING, F.lit(0))
-    anchors = F.slice(F.sort_array(F.array_distinct(F.slice(hashes, F.lit(1), last))), 1, windows)
-    return F.transform(anchors, lambda anchor: F.slice(hashes, F.array_position(hashes, anchor).cast("int"), F.lit(1 + FOLLOWING)))
 
+    def longest_piece(size: np.ndarray) -> np.ndarray:
+        return -(-(size - size // near_words) // (size // near_words + 1))
+
+    sizes = np.maximum(sizes, near_words)
+    shortest = sizes - sizes // (near_words + 1)
+    one_edit_more = np.minimum(-(-shortest // near_words) * near_words, sizes)
+    return np.minimum(longest_piece(shortest), longest_piece(one_edit_more))
+
+
+def _hashed_words(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word of ``text``: its bytes times powers by their place in the text, scaled back to the word's start."""
+    powers, inverses = _powers(1 << len(text).bit_length())
+    starts = np.concatenate([[0], ends[:-1]])
+    return _mixed(np.add.reduceat(text * powers[: len(text)], starts) * inverses[starts])
+
+
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2^64."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.full(count, number, np.uint64)) for number in (base, pow(base, -1, 1 << 64)))
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
 
-def _variants(window: Column) -> Column:
-    """Hashes of a window without one of its words. The anchor is never left out."""
-    words = [F.get(window, F.lit(at)) for at in range(1 + FOLLOWING)]
-    return F.array(*(F.xxhash64(*(word for at, word in enumerate(words) if at != left_out)) for left_out in range(1, 1 + FOLLOWING)))
+
+def _line_traits(lines: pa.Array, near_words: int) -> list[pa.Array]:
+    """Size, odd words and runs of lines, each of which ends in a blank.
+
+    The odd words are 64 bits, each telling whether an odd number of words hash to
+    it: an edit turns over two of them at most.
+
+    The runs are hashes of a few consecutive words: of every stretch as long as near
+    lines surely have in common, the run whose hash is least. So near lines always
+    share a run, wherever the edits are. Lines too short for an edit have none.
+    """
+    lines = lines.cast(pa.string())
+    offsets = np.frombuffer(lines.buffers()[1], np.int32)[lines.offset : lines.offset + len(lines) + 1]
+    text = np.frombuffer(lines.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    ends = np.flatnonzero(text == ord(" ")) + 1
+    first = np.searchsorted(ends, offsets - offsets[0], "right")
+    sizes = np.diff(first)
+    words = _hashed_words(text, ends)
+    odd = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), first[:-1])
+
+    length = min(RUN_WORDS, int(_common_words(np.array([near_words]), near_words)[0]))
+    runs = np.zeros_like(words)
+    for at in range(length):
+        left = max(len(words) - at, 0)
+        runs[:left] = _mixed(runs[:left] + words[at:])
+    stretch = _common_words(sizes, near_words)
+    starts = np.repeat(stretch - length + 1, sizes)
+    least = runs.copy()
+    for at in range(1, int(starts.max())):
+        np.minimum(least[:-at], runs[at:], out=least[:-at], where=starts[:-at] > at)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    whole = (np.arange(len(words)) + np.repeat(stretch, sizes) <= first[1:][line]) & (sizes >= near_words)[line]
+    least, line = least[whole], line[whole]
+    new = np.ones(len(least), bool)
+    new[1:] = (least[1:] != least[:-1]) | (line[1:] != line[:-1])
+    counts = np.bincount(line[new], minlength=len(sizes))
+    ends_of_runs = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return [pa.array(sizes, pa.int32()), pa.array(odd.view(np.int64)), pa.ListArray.from_arrays(ends_of_runs, least[new].view(np.int64))]
+
+
+def _with_traits(lines: DataFrame, near_words: int) -> DataFrame:
+    """``lines`` with ``size``, ``odd`` and ``runs`` in place of the text of ``line``."""
+
+    def traits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                kept = [name for name in batch.schema.names if name != "line"]
+                columns = [*(batch.column(name) for name in kept), *_line_traits(batch.column("line"), near_words)]
+                yield pa.RecordBatch.from_arrays(columns, [*kept, "size", "odd", "runs"])
+
+    schema = StructType([field for field in lines.schema if field.name != "line"])
+    schema = schema.add("size", IntegerType()).add("odd", LongType()).add("runs", ArrayType(LongType()))
+    return lines.withColumn("line", F.concat("line", F.lit(" "))).mapInArrow(traits, schema)
 
 
 def _characters(words: Column, seed: int) -> Column:
@@ -59,12 +132,6 @@ def _characters(words: Column, seed: int) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, character), "")), "UTF-32")
 
 
-def _odd_words(hashes: Column) -> Column:
-    """64 bits, each telling whether an odd number of words hash to it. An edit turns over two of them at most."""
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("bigint"), word)
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(bit(word)))
-
-
 def _allowed(near_words: int) -> Column:
     return F.floor(F.least("a.size", "b.size") / near_words).cast("int")
 
@@ -107,25 +174,26 @@ def _coded(places: DataFrame, lines: DataFrame, path: str) -> DataFrame:
 def _near_lines(lines: DataFrame, firsts: DataFrame, near_words: int, folder: str) -> DataFrame:
     """``place`` of the lines (``firsts``: all different) that are near an earlier one.
 
-    Lines with an equal variant are compared: each first with the earliest line of
-    every variant, which settles large groups of near copies, and what is left with
+    Lines with a common run are compared: each first with the earliest line of
+    every run, which settles large groups of near copies, and what is left with
     all earlier ones, until one is near. So no pairs are written within a group.
     """
-    same_variant = Window.partitionBy("variant")
-    windows = firsts.select("first.*", F.explode("windows").alias("window"))
-    variants = windows.select("doc_id", "at", F.explode(_variants(F.col("window"))).alias("variant")).repartition("variant")
-    met = variants.withColumn("earliest", F.min(_place()).over(same_variant)).withColumn("latest", F.max(_place()).over(same_variant))
-    shared = materialize(met.where("earliest < latest").select("doc_id", "at", "variant"), join_path(folder, "shared"))
-
-    # Sizes of near lines are in the same band or in neighbouring ones, so a common variant is compared band by band.
+    # Of the lines with a common run, only those next to one of about their size can be near another.
+    by_size = Window.partitionBy("run").orderBy("size")
+    runs = firsts.select("first.*", "size", F.explode("runs").alias("run")).repartition("run")
+    met = runs.withColumn("shorter", F.lag("size").over(by_size)).withColumn("longer", F.lead("size").over(by_size))
+    alike = (F.col("size") - F.col("shorter") <= F.floor(F.col("shorter") / near_words)) | (F.col("longer") - F.col("size") <= F.floor(F.col("size") / near_words))
+    shared = materialize(met.where(alike).select("doc_id", "at", "run"), join_path(folder, "shared"))
+
+    # Sizes of near lines are in the same band or in neighbouring ones, so a common run is compared band by band.
     band = F.floor(F.log("size") / math.log(1.0001 + 1 / near_words))
     traits = _split_by_marks(firsts.select("first.*", "size", "odd"), shared, ["doc_id", "at"])[0]
-    sized = shared.distinct().join(traits, ["doc_id", "at"]).select("variant", _place().alias("place"), "size", "odd", band.alias("band"))
+    sized = shared.distinct().join(traits, ["doc_id", "at"]).select("run", _place().alias("place"), "size", "odd", band.alias("band"))
     suspects = materialize(sized, join_path(folder, "suspects"))
 
-    same = F.col("a.variant") == F.col("b.variant")
+    same = F.col("a.run") == F.col("b.run")
     later = (F.col("a.place") > F.col("b.place")) & _may_be_near(near_words)
-    earliest = suspects.groupBy("variant").agg(F.min(F.struct("place", "size", "odd")).alias("b")).select("variant", "b.*")
+    earliest = suspects.groupBy("run").agg(F.min(F.struct("place", "size", "odd")).alias("b"), F.count("*").alias("lines")).select("run", "b.*", "lines")
     met = suspects.alias("a").join(earliest.alias("b"), same & later)
     pairs = met.select(F.struct("a.place", "a.size").alias("a"), F.struct("b.place", "b.size").alias("b")).distinct()
     pairs = materialize(pairs, join_path(folder, "pairs"))
@@ -136,8 +204,11 @@ def _near_lines(lines: DataFrame, firsts: DataFrame, near_words: int, folder: st
     settled = materialize(sides.where(_within(near_words)).select("a.place").distinct(), join_path(folder, "settled"))
 
     same_band = same & (F.col("a.band") == F.col("b.band")) & later
-    left = suspects.join(settled, "place", "left_anti")
-    others = suspects.withColumn("band", F.explode(F.array(*(F.col("band") + step for step in (-1, 0, 1)))))
+    # The earliest lines have been compared with all others, so runs of two lines are done.
+    behind = (F.col("b.lines") > 2) & (F.col("a.place") > F.col("b.place"))
+    crowd = materialize(suspects.alias("a").join(earliest.alias("b"), same & behind).select("a.*"), join_path(folder, "crowd"))
+    left = crowd.join(settled, "place", "left_anti")
+    others = crowd.withColumn("band", F.explode(F.array(*(F.col("band") + step for step in (-1, 0, 1)))))
     left_near = materialize(left.alias("a").join(others.alias("b"), same_band, "left_semi"), join_path(folder, "left"))
     others_near = materialize(others.alias("b").join(left_near.alias("a"), same_band, "left_semi"), join_path(folder, "others"))
     codes = _coded(left_near.select("place").unionByName(others_near.select("place")), lines, join_path(folder, "left_codes"))
@@ -145,7 +216,7 @@ def _near_lines(lines: DataFrame, firsts: DataFrame, near_words: int, folder: st
     return settled.unionByName(near.select("place").distinct())
 
 
-def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS, windows: int = WINDOWS) -> DataFrame:
+def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """``doc_id`` and ``repeats``: the numbers (from 0) of the document's lines that repeat an earlier line.
 
     Lines come in the order of doc_id and line number. A line repeats an earlier
@@ -153,18 +224,17 @@ def repeated_lines(docs: DataFrame, near_words: int = NEAR_WORDS, windows: int =
     adding, leaving out or replacing at most one word for every ``near_words`` words
     of the shorter. Blank lines repeat nothing.
 
-    Equal lines are first folded into one. Near lines are found where one of their
-    ``windows`` differs by one word at most. With three, that is certain for lines
-    that differ by one word, and likely for longer ones that differ by more.
+    Equal lines are first folded into one. Near lines are found by runs of words that
+    they surely have in common, so none is missed. ``near_words`` is 2 at least, as
+    lines that may differ in every word have nothing in common.
     """
+    if near_words < 2:
+        raise ValueError("near_words must be 2 or more")
     folder = new_run_folder(docs.sparkSession, "line_dedup")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     line = texts.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("at", "line")).withColumn("line", F.trim("line")).where("line <> ''")
-    hashes = F.transform(F.split("line", " ", -1), lambda word: F.hash(word))
-    found = lambda hashes: F.struct(F.size(hashes).alias("size"), _odd_words(hashes).alias("odd"), _windows(hashes, windows).alias("windows"))
-    traits = _with(hashes, lambda hashes: F.when(F.size(hashes) >= near_words, found(hashes)))
     hashed = line.select("doc_id", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), "line")
-    coded = hashed.select(_place().alias("place"), "h1", "h2", traits.alias("traits"))
+    coded = _with_traits(hashed, near_words).select(_place().alias("place"), "h1", "h2", F.struct("size", "odd", "runs").alias("traits"))
     folded = coded.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.any_value("traits").alias("traits"))
     firsts = materialize(folded.select("h1", "h2", "first", "last", "traits.*"), join_path(folder, "lines"))
 

@@ -121,6 +121,21 @@ def test_longer_lines_may_differ_by_more_words(spark):
     assert got == {0, 3}  # the last line is seven words from the first, but one from the second
 
 
+def test_near_lines_are_found_wherever_their_edits_are(spark):
+    rng = random.Random(5)
+    texts, copies = [], []
+    for number in range(1500):
+        size = rng.randrange(20, 60)
+        line = [f"w{number}x{at}" for at in range(size)]
+        copy, start = list(line), rng.randrange(8)
+        for edit in range(size // 10):  # in pairs side by side
+            copy[start + edit // 2 * 16 + edit % 2] = f"new{number}x{edit}"
+        texts.append(" ".join(line))
+        copies.append(" ".join(copy))
+    got = {row["doc_id"] for row in dedup_lines(_table(spark, list(enumerate([*texts, *copies])))).collect()}
+    assert got == set(range(len(texts)))
+
+
 def test_line_dedup_leaves_texts_without_lines_alone(spark):
     rows = [(1, None), (2, ""), (3, " \n "), (4, "same"), (5, "same"), (None, "same"), (6, "other\nsame ")]
     got = {row["doc_id"]: row["text"] for row in dedup_lines(_table(spark, rows)).collect()}
