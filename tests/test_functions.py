@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.counts import count_value_or_null, is_invalid_count, parse_count
 from faregate.functions.schedule import DEFAULT_HOURS
-from faregate.functions.text import fold_station, standardize_line, standardize_station
+from faregate.functions.text import fold_station, standardize_line, standardize_station, strip_blank
 from faregate.functions.timeparse import calendar_parts, parse_day_first_date, parse_slot_time
 
 
@@ -106,3 +106,17 @@ def test_calendar_quarter_and_half(spark):
 def test_fold_station_accents_case_blanks_suffix(spark):
     got = _one(spark, ["Estación  Sonol.C", "estacion sonol", "ESTACIÓN SONOL", "Sáenz Peña.B"], fold_station)
     assert got == ["estacion sonol", "estacion sonol", "estacion sonol", "saenz pena"]
+
+
+def test_dates_and_times_are_parsed_in_compiled_code(spark):
+    rows = spark.range(3).select(F.concat(F.col("id") + 29, F.lit("/2/2024")).alias("d"), F.concat(F.col("id") + 22, F.lit(":5:07")).alias("t"))
+    parsed = rows.select(parse_day_first_date(F.col("d")).cast("string").alias("d"), parse_slot_time(F.col("t")).alias("t"))
+    assert [tuple(row) for row in parsed.collect()] == [("2024-02-29", "22:05:07"), (None, "23:05:07"), (None, None)]
+    assert parsed._jdf.queryExecution().executedPlan().toString().startswith("*(1) Project")
+
+
+def test_outer_white_space_of_any_script_goes(spark):
+    spaces = ["", " ", "\t", "\u0085", "\u00a0", "\u1680", "\u2003", "\u3000"]
+    texts = [(before + word + after, word) for before in spaces for after in spaces for word in ("x", "\u00e9 y", "\u7ad9")]
+    got = spark.createDataFrame(texts, "text string, word string").select(strip_blank(F.col("text")).alias("got"), "word").collect()
+    assert all(row["got"] == row["word"] for row in got)
