@@ -25,10 +25,14 @@ _COUNTS = "received_at TIMESTAMP_NTZ, window_start TIMESTAMP, window_end TIMESTA
 
 
 def count_deliveries(raw: DataFrame, window: str) -> DataFrame:
-    """Rows and latest event time per delivery, window and line; rows without an event time are left out."""
-    timed = raw.select("received_at", standardize_line(F.col("LINEA")).alias("linea"), event_time().alias("event_time"))
+    """Rows and latest event time per delivery, window and line; rows without an event time are left out.
+
+    All turnstiles of a line share the text of a slot, so it is parsed once per text and not per row.
+    """
+    spelled = raw.groupBy("received_at", "LINEA", "FECHA", "DESDE").agg(F.count("*").alias("rows"))
+    timed = spelled.select("received_at", standardize_line(F.col("LINEA")).alias("linea"), event_time().alias("event_time"), "rows")
     grouped = timed.where("event_time is not null").groupBy("received_at", F.window("event_time", window).alias("w"), "linea")
-    counts = grouped.agg(F.count("*").alias("rows"), F.max("event_time").alias("latest"))
+    counts = grouped.agg(F.sum("rows").alias("rows"), F.max("event_time").alias("latest"))
     return counts.select("received_at", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "linea", "rows", "latest")
 
 

@@ -33,15 +33,11 @@ _STATE_SCHEMA = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, linea STR
 def event_time(fecha_text: str = "FECHA", desde_text: str = "DESDE") -> Column:
     """Slot start as an instant: the parsed date and time read as UTC, whatever the session time zone.
 
-    Watermarks need a TIMESTAMP (not TIMESTAMP_NTZ); building it from epoch
-    seconds keeps windows aligned to the data's own days.
+    Watermarks need a TIMESTAMP (not TIMESTAMP_NTZ); naming the zone in the text
+    keeps windows aligned to the data's own days. Date and time are each parsed once.
     """
-    fecha = parse_day_first_date(F.col(fecha_text))
-    desde = parse_slot_time(F.col(desde_text))
-    clock = F.split(desde, ":")
-    seconds_of_day = clock[0].cast("int") * 3600 + clock[1].cast("int") * 60 + clock[2].cast("int")
-    seconds = F.unix_date(fecha).cast("bigint") * 86400 + seconds_of_day
-    return F.when(fecha.isNotNull() & desde.isNotNull(), F.timestamp_seconds(seconds))
+    fecha = parse_day_first_date(F.col(fecha_text)).cast("string")
+    return F.concat(fecha, F.lit(" "), parse_slot_time(F.col(desde_text)), F.lit("Z")).try_cast("timestamp")
 
 
 def wall_clock(instant: Column) -> Column:
