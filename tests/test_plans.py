@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from faregate.plans.stages import raw_rows
-from faregate.streaming import late_rows
+from faregate.operators import normalize
+from faregate.plans.stages import aliases, raw_rows
+from faregate.streaming import late_rows, watermark_stream
 
 # The JVM never compiles a longer method, so Spark's code for each row would be interpreted.
 LONGEST_COMPILED_METHOD = 8000
@@ -19,11 +20,21 @@ def _longest_method(df):
     return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", _plan(df, "codegen")))
 
 
+def test_counts_are_parsed_in_code_that_the_jvm_compiles(spark, small):
+    raw, names = raw_rows(spark, small), aliases(spark, small)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after a run
+    try:
+        jobs = [normalize.normalize_turnstile_counts(raw, names), normalize.prepare_raw(raw, names)]
+        assert max(map(_longest_method, jobs)) < LONGEST_COMPILED_METHOD
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_event_times_are_parsed_in_code_that_the_jvm_compiles(spark, small):
-    raw = raw_rows(spark, small)
+    raw, names = raw_rows(spark, small), aliases(spark, small)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        jobs = [late_rows.count_deliveries(raw, "1 day")]
+        jobs = [late_rows.count_deliveries(raw, "1 day"), watermark_stream.timed_rows(raw, names)]
         assert max(map(_longest_method, jobs)) < LONGEST_COMPILED_METHOD
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
