@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from faregate.operators import normalize
+from faregate.plans import cleaning_jobs
 from faregate.plans.stages import aliases, raw_rows
 from faregate.streaming import late_rows, watermark_stream
 
@@ -38,3 +41,8 @@ def test_event_times_are_parsed_in_code_that_the_jvm_compiles(spark, small):
         assert max(map(_longest_method, jobs)) < LONGEST_COMPILED_METHOD
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.mark.parametrize("job", [cleaning_jobs.station_slot_history])
+def test_raw_rows_are_shuffled_once(spark, small, job):
+    assert _plan(job(spark, small), "simple").count("Exchange hashpartitioning") == 1
