@@ -21,8 +21,12 @@ from faregate.sources.tables import RAW_COLUMNS
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
-    """Ten-field raw contents delivered more than once, in one file or across files."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(
+    """Ten-field raw contents delivered more than once, in one file or across files.
+
+    Rows are dealt by a station's day, so that files and copies are both counted after one shuffle,
+    in which the much alike rows of a day lie together and take little space.
+    """
+    groups = raw.select(*RAW_COLUMNS, "source_file").repartition("FECHA", "LINEA", "ESTACION").groupBy(*RAW_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
     )

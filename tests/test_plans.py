@@ -7,7 +7,7 @@ import re
 import pytest
 
 from faregate.operators import normalize
-from faregate.plans import cleaning_jobs
+from faregate.plans import cleaning_jobs, report_jobs
 from faregate.plans.stages import aliases, raw_rows
 from faregate.streaming import late_rows, watermark_stream
 
@@ -43,6 +43,6 @@ def test_event_times_are_parsed_in_code_that_the_jvm_compiles(spark, small):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
-@pytest.mark.parametrize("job", [cleaning_jobs.latest_delivery_rollup, cleaning_jobs.station_slot_history])
+@pytest.mark.parametrize("job", [cleaning_jobs.latest_delivery_rollup, cleaning_jobs.station_slot_history, report_jobs.duplicate_deliveries])
 def test_raw_rows_are_shuffled_once(spark, small, job):
     assert _plan(job(spark, small), "simple").count("Exchange hashpartitioning") == 1
