@@ -125,11 +125,14 @@ def slot_completeness(clean: DataFrame, hours: OpeningHours = DEFAULT_HOURS) ->
 
 
 def date_coverage_gaps(clean: DataFrame) -> DataFrame:
-    """Dates between a line's first and last date on which the line has no clean row."""
-    dates = clean.select("linea", "fecha").distinct()
-    spans = dates.groupBy("linea").agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi"))
-    calendar = spans.select("linea", F.explode(F.sequence("lo", "hi")).alias("fecha"))
-    gaps = calendar.join(dates, ["linea", "fecha"], "left_anti")
+    """Dates between a line's first and last date on which the line has no clean row.
+
+    Each date is compared with the line's next one, so the clean rows are computed once.
+    """
+    following = F.lead("fecha").over(Window.partitionBy("linea").orderBy("fecha"))
+    dates = clean.select("linea", "fecha").distinct().withColumn("following", following)
+    apart = dates.filter(F.date_diff("following", "fecha") > 1)
+    gaps = apart.select("linea", F.explode(F.sequence(F.date_add("fecha", 1), F.date_sub("following", 1))).alias("fecha"))
     return gaps.select("linea", "fecha", iso_weekday(F.col("fecha")).alias("weekday"))
 
 

@@ -46,3 +46,9 @@ def test_event_times_are_parsed_in_code_that_the_jvm_compiles(spark, small):
 @pytest.mark.parametrize("job", [cleaning_jobs.latest_delivery_rollup, cleaning_jobs.station_slot_history, report_jobs.duplicate_deliveries])
 def test_raw_rows_are_shuffled_once(spark, small, job):
     assert _plan(job(spark, small), "simple").count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [report_jobs.date_coverage_gaps])
+def test_reports_read_the_raw_rows_once(spark, small, job):
+    plan = _plan(job(spark, small), "simple")
+    assert len(re.findall(r"FileScan parquet.*turnstile_counts", plan)) == 1
