@@ -283,8 +283,10 @@ def estimate_uncounted_riders(readings: DataFrame, aliases: DataFrame, hours: Op
 
 def idle_turnstiles(raw: DataFrame, aliases: DataFrame, hours: OpeningHours = DEFAULT_HOURS) -> DataFrame:
     """Turnstiles counting no riders in opening hours on a day their station counted some."""
-    per_turnstile, per_station = _turnstile_days(raw, aliases, hours)
-    idle = per_turnstile.filter(F.col("turnstile_total") == 0).join(per_station, ["linea", "estacion", "fecha"])
+    per_turnstile, _ = _turnstile_days(raw, aliases, hours)
+    # A window over the turnstiles of one station and day; joining the station's totals would read all raw rows again.
+    station_total = F.sum("turnstile_total").over(Window.partitionBy("linea", "estacion", "fecha")).cast("bigint")
+    idle = per_turnstile.withColumn("station_total", station_total).filter(F.col("turnstile_total") == 0)
     return idle.filter(F.col("station_total") > 0).select(
         "MOLINETE", "fecha", "linea", "estacion", "slots_reported", "station_total"
     )
