@@ -136,13 +136,16 @@ def date_coverage_gaps(clean: DataFrame) -> DataFrame:
     return gaps.select("linea", "fecha", iso_weekday(F.col("fecha")).alias("weekday"))
 
 
+def _month_before(value: str, keys: list[str]) -> Column:
+    """``value`` of the same ``keys`` in the calendar month before; NULL where that month has no row."""
+    w = Window.partitionBy(*keys).orderBy("month")
+    return F.when(F.lag("month").over(w) == F.add_months("month", -1), F.lag(value).over(w))
+
+
 def monthly_line_trend(clean: DataFrame) -> DataFrame:
     """Riders per line and month, with the change against the previous calendar month."""
     monthly = clean.withColumn("month", F.trunc("fecha", "month")).groupBy("linea", "month").agg(_sum("pax_total"))
-    prev = monthly.select(
-        "linea", F.add_months("month", 1).alias("month"), F.col("pax_total").alias("prev_total")
-    )
-    out = monthly.join(prev, ["linea", "month"], "left")
+    out = monthly.withColumn("prev_total", _month_before("pax_total", ["linea"]))
     change = F.col("pax_total") - F.col("prev_total")
     return out.select(
         "linea", "month", "pax_total", "prev_total", change.alias("change"), _ratio(change, F.col("prev_total")).alias("change_pct")
