@@ -165,8 +165,7 @@ def station_rank_by_month(clean: DataFrame) -> DataFrame:
     """Stations ranked by riders within each month, with their rank in the previous month."""
     monthly = clean.withColumn("month", F.trunc("fecha", "month")).groupBy("month", *STATION).agg(_sum("pax_total"))
     ranked = monthly.withColumn("rank", _rank_above("pax_total", ["month"]))
-    prev = ranked.select(F.add_months("month", 1).alias("month"), *STATION, F.col("rank").alias("prev_rank"))
-    return ranked.join(prev, ["month", *STATION], "left").select("month", *STATION, "pax_total", "rank", "prev_rank")
+    return ranked.select("month", *STATION, "pax_total", "rank", _month_before("rank", STATION).alias("prev_rank"))
 
 
 def cumulative_ridership_by_line(clean: DataFrame) -> DataFrame:

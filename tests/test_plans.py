@@ -48,7 +48,9 @@ def test_raw_rows_are_shuffled_once(spark, small, job):
     assert _plan(job(spark, small), "simple").count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("job", [report_jobs.date_coverage_gaps, report_jobs.idle_turnstiles, report_jobs.monthly_line_trend])
+@pytest.mark.parametrize(
+    "job", [report_jobs.date_coverage_gaps, report_jobs.monthly_line_trend, report_jobs.station_rank_by_month, report_jobs.idle_turnstiles]
+)
 def test_reports_read_the_raw_rows_once(spark, small, job):
     plan = _plan(job(spark, small), "simple")
     assert len(re.findall(r"FileScan parquet.*turnstile_counts", plan)) == 1
