@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from faregate.functions.counts import count_value_or_null, is_invalid_count, parse_count
+from faregate.functions.counts import count_value_or_null, is_invalid_count, may_be_digits, parse_count
 from faregate.functions.schedule import DEFAULT_HOURS
 from faregate.functions.text import fold_station, standardize_line, standardize_station, strip_blank
 from faregate.functions.timeparse import calendar_parts, parse_day_first_date, parse_slot_time
@@ -52,6 +52,17 @@ def test_locale_counts(spark):
     ]
 
 
+def test_only_plain_digits_are_cast_at_first(spark):
+    assert all(_one(spark, ["0", "12", "007"], may_be_digits))
+    assert not any(_one(spark, ["12,0", "1.234", "", " ", "NA", "null", "NaN", None], may_be_digits))
+    assert _one(spark, [" 7", "\x017", "1a2", "+5", "9" * 20], count_value_or_null) == [7, 7, None, 5, None]
+
+
+def test_dates_and_times_that_only_look_padded_are_refused(spark):
+    assert _one(spark, ["5 /01/2024", "05/01/ 024", "05/01/20-4", "31/02/2024", "05/01/2024\n"], parse_day_first_date) == [None] * 5
+    assert _one(spark, ["24:00:00", "05:60:00", "05:59:5 ", "005:5:01"], parse_slot_time) == [None] * 4
+
+
 def test_malformed_count_fails_naming_column_and_value(spark):
     df = spark.createDataFrame([("1,5",)], "v string")
     with pytest.raises(Exception, match="pax_franq.*1,5"):
