@@ -25,16 +25,21 @@ def _lower_median(sorted_values: Column, n: Column) -> Column:
 
 
 def slot_count_baselines(clean: DataFrame) -> DataFrame:
-    """Per (linea, estacion, day_type, desde): rows, lower median of pax_total and lower median of |x - med|."""
-    typed = clean.withColumn("day_type", day_type(F.col("fecha")))
+    """Per (linea, estacion, day_type, desde): rows, lower median of pax_total and lower median of |x - med|.
+
+    ``slots`` holds the group's rows (fecha, hasta and pax_total).
+    """
+    typed = clean.withColumn("day_type", day_type(F.col("fecha"))).dropna(subset=GROUP)
     grouped = typed.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("group_rows"), F.sort_array(F.collect_list("pax_total")).alias("_values")
+        F.count(F.lit(1)).alias("group_rows"), F.collect_list(F.struct("fecha", "hasta", "pax_total")).alias("slots")
     )
+    values = F.filter(F.col("slots.pax_total"), F.isnotnull)
+    with_values = grouped.withColumn("_values", F.sort_array(values))
     med = _lower_median(F.col("_values"), F.col("group_rows"))
-    with_med = grouped.withColumn("med", med.cast("bigint"))
+    with_med = with_values.withColumn("med", med.cast("bigint"))
     deviations = F.sort_array(F.transform(F.col("_values"), lambda v: F.abs(v - F.col("med"))))
     mad = _lower_median(deviations, F.col("group_rows"))
-    return with_med.select(*GROUP, "group_rows", "med", mad.cast("bigint").alias("mad"))
+    return with_med.select(*GROUP, "group_rows", "med", mad.cast("bigint").alias("mad"), "slots")
 
 
 def anomalous_slot_counts(
@@ -42,13 +47,13 @@ def anomalous_slot_counts(
 ) -> DataFrame:
     """Clean rows whose pax_total lies more than ``mad_factor`` MADs and ``min_distance`` riders from the median.
 
-    Only groups with at least ``min_rows`` rows are checked.
+    Only groups with at least ``min_rows`` rows are checked. A group's rows come with
+    its medians, so the clean rows are worked out once.
     """
     baselines = slot_count_baselines(clean).filter(F.col("group_rows") >= min_rows)
-    typed = clean.withColumn("day_type", day_type(F.col("fecha")))
-    joined = typed.join(baselines, GROUP)
+    slots = baselines.select(*GROUP, "group_rows", "med", "mad", F.inline("slots"))
     distance = F.abs(F.col("pax_total") - F.col("med"))
-    flagged = joined.filter((distance > F.lit(mad_factor) * F.col("mad")) & (distance > F.lit(min_distance)))
+    flagged = slots.filter((distance > F.lit(mad_factor) * F.col("mad")) & (distance > F.lit(min_distance)))
     return flagged.select(
         "fecha", "desde", "hasta", "linea", "estacion", "day_type", "pax_total", "med", "mad", "group_rows"
     )

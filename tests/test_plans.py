@@ -48,6 +48,11 @@ def test_raw_rows_are_shuffled_once(spark, small, job):
     assert _plan(job(spark, small), "simple").count("Exchange hashpartitioning") == 1
 
 
+def test_anomalies_read_the_raw_rows_once(spark, small):
+    plan = _plan(report_jobs.anomalous_slot_counts(spark, small), "simple")
+    assert len(re.findall(r"FileScan parquet.*turnstile_counts", plan)) == 1
+
+
 @pytest.mark.parametrize(
     "job", [report_jobs.date_coverage_gaps, report_jobs.monthly_line_trend, report_jobs.station_rank_by_month, report_jobs.idle_turnstiles]
 )
