@@ -53,6 +53,11 @@ def test_anomalies_read_the_raw_rows_once(spark, small):
     assert len(re.findall(r"FileScan parquet.*turnstile_counts", plan)) == 1
 
 
+def test_forecast_starts_from_clean_rows_written_once(spark, small):
+    plan = _plan(report_jobs.forecast_station_demand(spark, small), "simple")
+    assert "turnstile_counts" not in plan and "FileScan parquet" in plan
+
+
 @pytest.mark.parametrize(
     "job", [report_jobs.date_coverage_gaps, report_jobs.monthly_line_trend, report_jobs.station_rank_by_month, report_jobs.idle_turnstiles]
 )
