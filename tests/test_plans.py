@@ -15,6 +15,12 @@ from faregate.streaming import late_rows, watermark_stream
 LONGEST_COMPILED_METHOD = 8000
 
 
+@pytest.fixture(autouse=True)
+def nothing_cached(spark):
+    """Tables that other tests cached would stand in the plans in place of the scans counted here."""
+    spark.catalog.clearCache()
+
+
 def _plan(df, mode):
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
