@@ -8,8 +8,9 @@ import pytest
 
 from faregate.operators import normalize
 from faregate.plans import cleaning_jobs, report_jobs
-from faregate.plans.stages import aliases, raw_rows
-from faregate.streaming import late_rows, watermark_stream
+from faregate.plans.stages import aliases, clean_rows, raw_rows
+from faregate.sources.tables import read_table
+from faregate.streaming import late_rows, warehouse_stream, watermark_stream
 
 # The JVM never compiles a longer method, so Spark's code for each row would be interpreted.
 LONGEST_COMPILED_METHOD = 8000
@@ -54,6 +55,12 @@ def test_raw_rows_are_shuffled_once(spark, small, job):
     assert _plan(job(spark, small), "simple").count("Exchange hashpartitioning") == 1
 
 
+def test_clean_rows_take_one_shuffle(spark, small):
+    raw, names = read_table(spark, small, "turnstile_counts"), aliases(spark, small)
+    for rows in (clean_rows(spark, small), warehouse_stream.first_delivery_clean_rows(raw, names)):
+        assert _plan(rows, "simple").count("Exchange hashpartitioning") == 1
+
+
 def test_anomalies_read_the_raw_rows_once(spark, small):
     plan = _plan(report_jobs.anomalous_slot_counts(spark, small), "simple")
     assert len(re.findall(r"FileScan parquet.*turnstile_counts", plan)) == 1
