@@ -15,7 +15,7 @@ from faregate.functions.schedule import ALWAYS
 from faregate.functions.text import fold_station
 from faregate.operators import service_calendar, star
 from faregate.operators.clean import clean_station_slots
-from faregate.operators.normalize import normalize_turnstile_counts
+from faregate.operators.normalize import NORMALIZED_COLUMNS, normalize_turnstile_counts
 from faregate.plans.stages import aliases, raw_rows
 from faregate.plans.warehouse import Warehouse, load_incremental
 from faregate.plans.warehouse_jobs import NATURAL_FACT_COLUMNS, open_stored_warehouse
@@ -46,10 +46,17 @@ def withdraw_export_files(spark: SparkSession, folder: str, faulty: Column | Non
     later loads should start from.
     """
     run = new_run_folder(spark, "withdraw")
-    _, facts, _ = _loaded(spark, folder, run)
     faulty = F.endswith("source_file", F.lit("_reenvio.csv")) if faulty is None else faulty
-    accepted = materialize(raw_rows(spark, folder).where(~faulty), join_path(run, "accepted"))
-    rest = _named(clean_station_slots(normalize_turnstile_counts(accepted, aliases(spark, folder))))
+    raw = raw_rows(spark, folder)
+    raw.where(~faulty).write.parquet(join_path(run, "accepted"))
+    # Accepted and faulty rows are summed apart, so that one pass over the raw rows serves the load and the comparison.
+    marked = raw.withColumn("_accepted", F.coalesce(~faulty, F.lit(False)))
+    parts = materialize(normalize_turnstile_counts(marked, aliases(spark, folder), by=("_accepted",)), join_path(run, "normalized"))
+    keys = [c for c in NORMALIZED_COLUMNS if c not in COUNT_COLUMNS]
+    whole = parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    wh = open_stored_warehouse(spark, folder, run)
+    facts = load_incremental(wh, clean_station_slots(whole), join_path(run, "staging")).facts
+    rest = _named(clean_station_slots(parts.where("_accepted")))
     after = rest.select(*SLOT, F.struct(*COUNT_COLUMNS).alias("after"))
     compared = facts.withColumn("before", F.struct(*COUNT_COLUMNS)).join(after, SLOT, "left")
     compared = materialize(compared, join_path(run, "compared"))

@@ -60,6 +60,14 @@ def test_withdrawn_files_leave_no_trace(spark, folder):
     assert {r.change for r in upkeep_jobs.withdraw_export_files(spark, folder, F.lit(True)).collect()} == {"removed"}
 
 
+def test_withdrawing_files_normalises_the_raw_rows_once(spark, folder, monkeypatch):
+    passes = []
+    normalize = upkeep_jobs.normalize_turnstile_counts
+    monkeypatch.setattr(upkeep_jobs, "normalize_turnstile_counts", lambda *a, **k: passes.append(1) or normalize(*a, **k))
+    assert upkeep_jobs.withdraw_export_files(spark, folder).count() == 2
+    assert len(passes) == 1
+
+
 def test_spellings_of_a_station_merge_into_the_stored_one(spark, folder):
     (row,) = upkeep_jobs.merge_duplicate_stations(spark, folder).collect()
     assert tuple(row) == ("LINEAA", "Perú", dt.date(2024, 1, 5), "08:00:00", "08:15:00", 15, 0, 0, 15, 2)
