restart_interrupted_load: work out the clean rows once for both runs

Symptom: the job shuffled the raw turnstile rows twice, once for the stopped load and once for the repeated one.
Evidence: on 1.1 million raw rows, two equal shuffles of 45 MB each made up more than half of the 165 MB shuffled (Spark event log, 8 cores).
Fix: the batch's clean rows are written to the run's folder once, and both loads read them from there.
Effect: at 1 GB of input CPU 2495 -> 1454 s, shuffle 9.60 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.04 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 8271 -> 5416 s, shuffle 57.08 -> 29.06 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 4.33 GB, longest task 29 -> 39 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 2147 -> 1459 s, shuffle 9.55 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.03 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -197,10 +197,13 @@ def coordinate_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restart_interrupted_load(spark: SparkSession, folder: str, stop_after: str = "registros_part") -> DataFrame:
-    """A load stopped after a write, then run again from the start; every fact appended across both runs."""
+    """A load stopped after a write, then run again from the start; every fact appended across both runs.
+
+    Both runs load the same batch, so its clean rows are worked out and written once.
+    """
     run = new_run_folder(spark, "restart")
     wh = open_stored_warehouse(spark, folder, run)
-    clean = clean_rows(spark, folder)
+    clean = materialize(clean_rows(spark, folder), join_path(run, "clean"))
     try:
         load_incremental(wh, clean, join_path(run, "staging_1"), stop_after=stop_after)
     except LoadInterrupted:

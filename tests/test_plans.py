@@ -7,7 +7,7 @@ import re
 import pytest
 
 from faregate.operators import normalize
-from faregate.plans import cleaning_jobs, report_jobs
+from faregate.plans import cleaning_jobs, report_jobs, warehouse_jobs
 from faregate.plans.stages import aliases, clean_rows, raw_rows
 from faregate.sources.tables import read_table
 from faregate.streaming import late_rows, warehouse_stream, watermark_stream
@@ -71,6 +71,13 @@ def test_forecast_starts_from_clean_rows_written_once(spark, small):
     assert "turnstile_counts" not in plan and "FileScan parquet" in plan
 
 
+def test_both_runs_of_a_restarted_load_take_clean_rows_written_once(spark, small, monkeypatch):
+    batches = []
+    monkeypatch.setattr(warehouse_jobs, "load_incremental", lambda wh, clean, *args, **options: batches.append(clean))
+    warehouse_jobs.restart_interrupted_load(spark, small)
+    assert len(batches) == 2 and not any("turnstile_counts" in _plan(batch, "simple") for batch in batches)
+
+
 @pytest.mark.parametrize(
     "job", [report_jobs.date_coverage_gaps, report_jobs.monthly_line_trend, report_jobs.station_rank_by_month, report_jobs.idle_turnstiles]
 )
