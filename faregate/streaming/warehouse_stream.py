@@ -62,12 +62,13 @@ def load_arrived(wh: Warehouse, aliases: DataFrame, staging: str, all_complete:
     spark.createDataFrame([], _PROGRESS).write.mode("ignore").parquet(progress)
     last = spark.read.schema(_PROGRESS).parquet(progress).orderBy(F.desc("load")).first()
     load, last_batch = (last["load"] + 1, last["last_batch"]) if last else (1, -1)
-    arrived = changelog.read_batches(spark, join_path(staging, "arrived"))
-    newest_batch = arrived.agg(F.max(changelog.BATCH_COLUMN)).first()[0]
-    rows = arrived.where(F.col(changelog.BATCH_COLUMN).between(last_batch + 1, newest_batch or 0)).drop(changelog.BATCH_COLUMN)
+    # Earlier loads have read the micro-batches up to last_batch, whose folders are not opened again.
+    batches = changelog.read_batches(spark, join_path(staging, "arrived")).where(F.col(changelog.BATCH_COLUMN) > last_batch)
     if last:
-        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(join_path(staging, "waiting", f"load-{load - 1}")))
-    newest = rows.agg(F.max(DELIVERY)).first()[0]
+        waiting = spark.read.schema(batches.drop(changelog.BATCH_COLUMN).schema).parquet(join_path(staging, "waiting", f"load-{load - 1}"))
+        batches = batches.unionByName(waiting, allowMissingColumns=True)
+    newest_batch, newest = batches.agg(F.max(changelog.BATCH_COLUMN), F.max(DELIVERY)).first()
+    rows = batches.drop(changelog.BATCH_COLUMN)
     complete = F.lit(True) if all_complete else F.col(DELIVERY) < F.lit(newest).cast(rows.schema[DELIVERY].dataType)
     folder = join_path(staging, f"load-{load}")
     if newest is not None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from helpers import GOLDEN_BATCH, aliases_frame, raw_frame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from faregate.plans.ingest_jobs import ingest_exports
 from faregate.plans.warehouse import Warehouse, appended_facts, load_incremental
 from faregate.sources import exports
 from faregate.sources.tables import RAW_COLUMNS
-from faregate.streaming import exports_stream, late_rows, rollup_stream, warehouse_stream, watermark_stream
+from faregate.streaming import changelog, exports_stream, late_rows, rollup_stream, warehouse_stream, watermark_stream
 
 RAW_ORDER = ["source_file", "received_at", *RAW_COLUMNS]
 
@@ -108,6 +109,26 @@ def test_a_delivery_in_parts_is_loaded_as_one(spark, scratch):
     assert stored == [[], [(5, 16)], [(5, 16)], [(5, 16), (6, 7)]]
 
 
+def test_a_load_does_not_open_batches_that_earlier_loads_have_read(spark, scratch):
+    aliases, arrived = aliases_frame(spark), os.path.join(scratch, "arrived")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.setup()
+    # Made-up deliveries, one per day, of which the newest waits for the next load.
+    for day in range(1, 4):
+        rows = _deliveries(spark, f"0{day}/01/2024;08:00:00;08:15:00;LineaD;T1;Callao;{day};0;0;{day}", dt.datetime(2024, 2, day), "d.csv")
+        changelog.write_batch(rows.coalesce(1), arrived, day - 1)
+    warehouse_stream.load_arrived(wh, aliases, scratch)
+    # Made up for the test: a batch that was read already cannot be read any more.
+    for part in Path(changelog.batch_folder(arrived, 1)).glob("part-*"):
+        part.write_text("not a table")
+    late = _deliveries(spark, "04/01/2024;08:00:00;08:15:00;LineaD;T1;Callao;4;0;0;4", dt.datetime(2024, 2, 4), "d.csv")
+    changelog.write_batch(late, arrived, 3)
+    warehouse_stream.load_arrived(wh, aliases, scratch)
+    warehouse_stream.load_arrived(wh, aliases, scratch, all_complete=True)
+    warehouse_stream.load_arrived(wh, aliases, scratch, all_complete=True)  # nothing new has arrived
+    assert sorted((r.fecha.day, r.pax_total) for r in appended_facts(wh).collect()) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 def test_late_rows_do_not_depend_on_how_deliveries_are_spread(spark, scratch):
     row = "{};08:00:00;08:15:00; lineaa;T1;Peru;1;0;0;{}"
     days = lambda *texts: "\n".join(row.format(text, 10) for text in texts)
